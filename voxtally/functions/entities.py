@@ -54,44 +54,65 @@ def _count_literal(lowered: Column, alias: str) -> Column:
     return ((F.length(lowered) - F.length(removed)) / F.lit(len(alias))).cast("int")
 
 
-def mention_array(text: Column, entities: EntitySet) -> Column:
-    """``ARRAY<STRUCT<politician, entity_order, mentions, first_offset>>``
-    with one element per entity that the text mentions at least once.
+def _per_entity(text: Column, entities: EntitySet) -> list[tuple[Entity, Column, Column]]:
+    """``(entity, mentions, first_offset)`` per entity with aliases.
 
-    ``first_offset`` is the 0-based code-point offset of the earliest
-    occurrence of any alias.  NULL or empty text gives an empty array.
+    Plain expressions only (no lambda), so whole-stage code generation
+    evaluates the lowered text once per row and shares it between aliases.
     """
     lowered = ascii_lower(text)
-    items = []
+    out = []
     for ent in entities.entities:
         if not ent.aliases:
             continue
-        count = sum((_count_literal(lowered, a) for a in ent.aliases[1:]),
-                    _count_literal(lowered, ent.aliases[0]))
-        positions = F.array(*[F.instr(lowered, a) for a in ent.aliases])
-        first = F.array_min(F.filter(positions, lambda p: p > 0)) - 1
-        items.append(F.struct(
-            F.lit(ent.name).alias("politician"),
-            F.lit(ent.order).alias("entity_order"),
-            F.coalesce(count, F.lit(0)).alias("mentions"),
-            first.alias("first_offset")))
-    if not items:
-        return F.array().cast(
-            "array<struct<politician:string,entity_order:int,mentions:int,first_offset:int>>")
-    return F.filter(F.array(*items), lambda s: s["mentions"] > 0)
+        count = _count_literal(lowered, ent.aliases[0])
+        for alias in ent.aliases[1:]:
+            count = count + _count_literal(lowered, alias)
+        positions = [F.nullif(F.instr(lowered, a), F.lit(0)) for a in ent.aliases]
+        first = (F.least(*positions) if len(positions) > 1 else positions[0]) - 1
+        out.append((ent, F.coalesce(count, F.lit(0)), first))
+    return out
+
+
+MENTION_TYPE = "array<struct<politician:string,entity_order:int,mentions:int,first_offset:int>>"
+
+
+def mention_structs(text: Column, entities: EntitySet) -> Column:
+    """One ``STRUCT<politician, entity_order, mentions, first_offset>`` per
+    entity, mentioned or not (``mentions`` 0).  ``first_offset`` is the
+    0-based code-point offset of the earliest occurrence of any alias."""
+    items = [F.struct(F.lit(e.name).alias("politician"), F.lit(e.order).alias("entity_order"),
+                      count.alias("mentions"), first.alias("first_offset"))
+             for e, count, first in _per_entity(text, entities)]
+    return F.array(*items) if items else F.array().cast(MENTION_TYPE)
+
+
+def mention_array(text: Column, entities: EntitySet) -> Column:
+    """The mentioned entities only (see ``mention_structs``); NULL or empty
+    text gives an empty array."""
+    return F.filter(mention_structs(text, entities), lambda s: s["mentions"] > 0)
 
 
 def dominant_entity(text: Column, entities: EntitySet) -> Column:
     """The most-mentioned entity; ties go to the earliest first mention,
-    then to the smaller entity order.  NULL when nothing is mentioned."""
-    ranked = F.transform(
-        mention_array(text, entities),
-        lambda s: F.struct(
-            (-s["mentions"]).alias("neg_mentions"),
-            s["first_offset"].alias("first_offset"),
-            s["entity_order"].alias("entity_order"),
-            s["politician"].alias("politician")))
-    return F.array_min(ranked)["politician"]
+    then to the smaller entity order.  NULL when nothing is mentioned.
+
+    An unmentioned entity ranks after every mentioned one, so the least
+    ranking struct is the winner whenever any entity is mentioned.
+    """
+    parts = _per_entity(text, entities)
+    if not parts:
+        return F.lit(None).cast("string")
+    ranked = [F.struct((-count).alias("neg_mentions"), first.alias("first_offset"),
+                       F.lit(e.order).alias("entity_order"), F.lit(e.name).alias("politician"))
+              for e, count, first in parts]
+    best = F.least(*ranked) if len(ranked) > 1 else ranked[0]
+    return F.when(best["neg_mentions"] < 0, best["politician"])
+
+
+def mention_counts(text: Column, entities: EntitySet) -> dict[str, Column]:
+    """Mentions per entity name, as separate columns."""
+    return {e.name: count for e, count, _ in _per_entity(text, entities)}
 
 
 def labels_agree(given: Column, detected: Column) -> Column:

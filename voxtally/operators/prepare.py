@@ -40,9 +40,16 @@ def prepared_columns(raw: DataFrame, codes: CodeBook, keep: tuple[str, ...] = ()
 
 
 def sort_by_time(df: DataFrame, column: str = "date") -> DataFrame:
-    """Global ascending order on time, missing times last.  Planned as a
-    range-partitioned sort, so no single task holds the whole table."""
-    return df.orderBy(F.col(column).asc_nulls_last())
+    """Global ascending order on time, missing times last; equal times in
+    no particular order.
+
+    Planned as a range-partitioned sort.  A per-row sequence number breaks
+    ties, so the range boundaries can also cut through a time shared by
+    very many rows (missing times, or one row copied very often) instead of
+    sending all of them to one task."""
+    return (df.withColumn("_vx_seq", F.monotonically_increasing_id())
+            .orderBy(F.col(column).asc_nulls_last(), F.col("_vx_seq"))
+            .drop("_vx_seq"))
 
 
 def prepare_posts(raw: DataFrame, codes: CodeBook, ordered: bool = True) -> DataFrame:

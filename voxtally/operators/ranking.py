@@ -33,12 +33,15 @@ def number_within_groups(df: DataFrame, group: str, order: Sequence[Column],
     same positions and a lost executor does not change them.
 
     ``order`` must be a total order up to identical rows for the numbering
-    to be repeatable.
+    to be repeatable.  Identical rows are further ordered by a sequence
+    number taken before the shuffle, so even a group made of one row copied
+    very many times is cut into several ranges.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group).asc_nulls_last(), *order]
-    tagged = (df.repartitionByRange(n, *keys)
+    keys = [F.col(group).asc_nulls_last(), *order, F.col("_vx_seq")]
+    tagged = (df.withColumn("_vx_seq", F.monotonically_increasing_id())
+              .repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .select("*", F.spark_partition_id().alias("_vx_part"),
                       F.monotonically_increasing_id().alias("_vx_pos")))

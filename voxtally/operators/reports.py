@@ -94,40 +94,31 @@ def latest_mean(facts: DataFrame, entities: EntitySet, n: int = LATEST_N) -> Dat
             .agg(F.avg(rating_double()).alias("average_rating")))
 
 
-def _daily_sums(facts: DataFrame, entities: EntitySet) -> DataFrame:
-    rows = tracked_posts(facts, entities).select(
-        "politician", F.col("timestamp").cast("long").alias("timestamp"), "rating")
-    return (rows.groupBy("politician", bucket_start("timestamp", "day").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(rating_double()).alias("total")))
-
-
 def dashboard_panels(facts: DataFrame, entities: EntitySet, n: int = LATEST_N) -> DataFrame:
     """All dashboard panels in long form: ``panel, bucket, politician,
     average_rating`` for ``latest_500``, ``overall``, ``daily`` and
     ``weekly``.
 
-    Daily sums and counts are computed once; weekly and overall means are
-    rolled up from them (a week is a set of whole days), so one scan and
-    one small shuffle serve three panels.  The latest-rows panel needs its
-    own ranked read.
+    The daily, weekly and overall means are one aggregation over grouping
+    sets: one scan and one shuffle serve the three panels.  The latest-rows
+    panel needs its own ranked read.
     """
-    daily = _daily_sums(facts, entities)
-    epoch = F.unix_seconds(F.col("day"))
-    weekly = (daily.groupBy("politician", bucket_start(epoch, "week").alias("bucket"))
-              .agg((F.sum("total") / F.sum("n")).alias("average_rating")))
-    overall = (daily.groupBy("politician")
-               .agg((F.sum("total") / F.sum("n")).alias("average_rating")))
-    latest = latest_mean(facts, entities, n)
-    null_ts = F.lit(None).cast("timestamp")
-    return (latest.select(F.lit("latest_500").alias("panel"), null_ts.alias("bucket"),
-                          "politician", "average_rating")
-            .unionByName(overall.select(F.lit("overall").alias("panel"), null_ts.alias("bucket"),
-                                        "politician", "average_rating"))
-            .unionByName(daily.select(F.lit("daily").alias("panel"), F.col("day").alias("bucket"),
-                                      "politician",
-                                      (F.col("total") / F.col("n")).alias("average_rating")))
-            .unionByName(weekly.select(F.lit("weekly").alias("panel"), "bucket", "politician",
-                                       "average_rating")))
+    rows = tracked_posts(facts, entities).select(
+        "politician", bucket_start("timestamp", "day").alias("day"),
+        bucket_start("timestamp", "week").alias("week"), rating_double().alias("rating"))
+    means = (rows.groupingSets([["politician", "day"], ["politician", "week"], ["politician"]],
+                               "politician", "day", "week")
+             .agg(F.avg("rating").alias("average_rating"), F.grouping_id().alias("_vx_set")))
+    panel = (F.when(F.col("_vx_set") == 1, F.lit("daily"))
+             .when(F.col("_vx_set") == 2, F.lit("weekly")).otherwise(F.lit("overall")))
+    bucket = (F.when(F.col("_vx_set") == 1, F.col("day"))
+              .when(F.col("_vx_set") == 2, F.col("week")))
+    calendar = means.select(panel.alias("panel"), bucket.alias("bucket"), "politician",
+                            "average_rating")
+    latest = latest_mean(facts, entities, n).select(
+        F.lit("latest_500").alias("panel"), F.lit(None).cast("timestamp").alias("bucket"),
+        "politician", "average_rating")
+    return latest.unionByName(calendar)
 
 
 def daily_volume(facts: DataFrame, entities: EntitySet) -> DataFrame:

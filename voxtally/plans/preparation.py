@@ -82,8 +82,12 @@ def store_prepared_posts_by_day(spark: SparkSession, folder: str,
     target = output or scratch_path(spark, "prepared_by_day")
     rows = prepare.prepare_posts(t.raw_posts, t.codes, ordered=False)
     rows = rows.withColumn("day", F.to_date("date"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target))
+    # Range-partition on (day, time): each task writes a few consecutive
+    # days, and a day with very many posts is cut across several tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, F.col("day").asc_nulls_last(), F.col("date").asc_nulls_last())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(target))
     return spark.read.parquet(target).select("date", "text", "politician", "day")
 
 
