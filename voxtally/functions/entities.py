@@ -9,6 +9,7 @@ Occurrences of an alias are counted without overlap.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +94,17 @@ def mention_array(text: Column, entities: EntitySet) -> Column:
     return F.filter(mention_structs(text, entities), lambda s: s["mentions"] > 0)
 
 
+def dominant_entity_of(text: str, entities: EntitySet) -> Column:
+    """``dominant_entity`` of the named column, built once per entity set
+    and column name and then reused."""
+    return _dominant_cached(text, entities)
+
+
+@lru_cache(maxsize=64)
+def _dominant_cached(text: str, entities: EntitySet) -> Column:
+    return dominant_entity(F.col(text), entities)
+
+
 def dominant_entity(text: Column, entities: EntitySet) -> Column:
     """The most-mentioned entity; ties go to the earliest first mention,
     then to the smaller entity order.  NULL when nothing is mentioned.

@@ -110,6 +110,7 @@ class Lexicon:
     degree: _Lookup
     negator: _Lookup
     rules: ValenceRules = field(default_factory=ValenceRules)
+    stage_cache: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, modifiers: DataFrame,
@@ -202,6 +203,37 @@ def _fold_rules(tokens: Column, lexicon: Lexicon) -> Column:
     return F.aggregate(tokens, start, step, finish)
 
 
+def sentiment_stages(text: str, out: str, lexicon: Lexicon,
+                     rules_on: bool = True) -> list[tuple[str, Column]]:
+    """The columns that ``score_sentiment`` adds, in order, as
+    ``(name, expression)`` pairs; built once per lexicon and reused, since
+    building a large expression costs more than applying it to a small
+    micro-batch."""
+    key = (text, out, rules_on)
+    if key in lexicon.stage_cache:
+        return lexicon.stage_cache[key]
+    r = lexicon.rules
+    parts, total = "_vx_parts", "_vx_total"
+    tokens = sentiment_tokens(F.col(text))
+    if not rules_on:
+        plain = F.aggregate(
+            F.transform(tokens, lambda t: F.coalesce(lexicon.valence.get(F.lower(t)), F.lit(0.0))),
+            F.lit(0.0), lambda acc, v: acc + v)
+        stages = [(out, F.when(F.col(text).isNotNull(), _normalise(plain, r)))]
+    else:
+        s = F.col(total)
+        boosted = F.when(s != 0, F.signum(s) * (F.abs(s) + _punctuation_boost(F.col(text), r))
+                         ).otherwise(F.lit(0.0))
+        stages = [
+            (parts, _fold_rules(tokens, lexicon)),
+            (total, F.col(parts)["base"] + F.when(F.col(text).rlike("\\p{Ll}"), F.col(parts)["caps"])
+             .otherwise(F.lit(0.0))),
+            (out, F.when(F.col(text).isNotNull(), _normalise(boosted, r))),
+        ]
+    lexicon.stage_cache[key] = stages
+    return stages
+
+
 def score_sentiment(df: DataFrame, text: str, out: str, lexicon: Lexicon,
                     rules_on: bool = True) -> DataFrame:
     """Add ``out DOUBLE``: the sentiment of column ``text`` in [-1, 1].
@@ -210,22 +242,6 @@ def score_sentiment(df: DataFrame, text: str, out: str, lexicon: Lexicon,
     token valences.  NULL text gives NULL; text without tokens gives 0.
     Works unchanged on streaming DataFrames.
     """
-    r = lexicon.rules
-    parts, total = "_vx_parts", "_vx_total"
-    tokens = sentiment_tokens(F.col(text))
-    if not rules_on:
-        plain = F.aggregate(
-            F.transform(tokens, lambda t: F.coalesce(lexicon.valence.get(F.lower(t)), F.lit(0.0))),
-            F.lit(0.0), lambda acc, v: acc + v)
-        return df.withColumn(out, F.when(F.col(text).isNotNull(), _normalise(plain, r)))
-
-    staged = (df.withColumn(parts, _fold_rules(tokens, lexicon))
-              .withColumn(total, F.col(parts)["base"]
-                          + F.when(F.col(text).rlike("\\p{Ll}"), F.col(parts)["caps"])
-                          .otherwise(F.lit(0.0))))
-    s = F.col(total)
-    boosted = F.when(s != 0, F.signum(s) * (F.abs(s) + _punctuation_boost(F.col(text), r))
-                     ).otherwise(F.lit(0.0))
-    return (staged
-            .withColumn(out, F.when(F.col(text).isNotNull(), _normalise(boosted, r)))
-            .drop(parts, total))
+    for name, expression in sentiment_stages(text, out, lexicon, rules_on):
+        df = df.withColumn(name, expression)
+    return df.drop("_vx_parts", "_vx_total")
