@@ -105,3 +105,40 @@ def test_daily_merge_is_exactly_once(spark, scratch, entities):
                              f"{scratch}/cp", trigger=DRAIN).awaitTermination()
     got = VersionedTable(spark, f"{scratch}/t").read_latest()
     assert got.agg(F.sum("n_rows")).first()[0] == 6
+
+
+def test_upsert_batch_is_idempotent_and_partial(spark, scratch):
+    from voxtally.streaming.ingest import read_upserted, upsert_batch
+    stamp = dt.datetime(2025, 8, 1)
+    rows = [(f"k{i % 40}", "x", stamp + dt.timedelta(seconds=i), 0, i, f"t{i}", "nan", i, 0.5,
+             None, False) for i in range(120)]
+    schema = ("post_key string, given string, arrival timestamp, partition int, offset bigint, "
+              "tweet string, given_politician string, timestamp bigint, rating float, "
+              "politician string, is_correct_politician boolean")
+    facts = spark.createDataFrame(rows, schema).drop("given")
+    for attempt in range(2):
+        upsert_batch(facts, f"{scratch}/t/rows", f"{scratch}/t/staging/{attempt}", buckets=16)
+    got = {r["post_key"]: r["tweet"] for r in read_upserted(spark, f"{scratch}/t").collect()}
+    assert got == {f"k{k}": f"t{80 + k}" for k in range(40)}
+    # A later batch touching one key rewrites only that key's bucket.
+    late = facts.where("offset = 119").withColumn("offset", F.lit(500).cast("bigint")) \
+        .withColumn("arrival", F.lit(dt.datetime(2026, 1, 1))).withColumn("tweet", F.lit("new"))
+    upsert_batch(late, f"{scratch}/t/rows", f"{scratch}/t/staging/late", buckets=16)
+    got = {r["post_key"]: r["tweet"] for r in read_upserted(spark, f"{scratch}/t").collect()}
+    assert got["k39"] == "new" and len(got) == 40
+
+
+def test_dashboard_refresh_reads_the_whole_table(spark, scratch, entities):
+    from voxtally.operators.reports import dashboard_panels
+    from voxtally.streaming.dashboard import start_dashboard_refresh
+    batches = fact_rows()
+    write_files(spark, f"{scratch}/in", batches, FACTS)
+    start_dashboard_refresh(
+        fact_stream(spark, f"{scratch}/in"),
+        lambda: spark.read.schema(FACTS).parquet(f"{scratch}/in/part*"),
+        entities, f"{scratch}/panels", f"{scratch}/cp", n=2, trigger=DRAIN).awaitTermination()
+    got = VersionedTable(spark, f"{scratch}/panels").read_latest()
+    everything = spark.createDataFrame([r for b in batches for r in b], FACTS)
+    key = ("panel", "politician", "bucket")
+    assert as_dict(got, key, "average_rating") == as_dict(
+        dashboard_panels(everything, entities, 2), key, "average_rating")
