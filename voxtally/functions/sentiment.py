@@ -47,68 +47,55 @@ class ValenceRules:
     digits: int = 4
 
 
-class _Lookup:
-    """A string-to-double dictionary compiled into map literals."""
+ENTRY_TYPE = "struct<v:double,d:double,n:double>"
+
 
-    def __init__(self, pairs: list[tuple[str, float, int]], buckets: int):
-        self.buckets = buckets
-        groups: list[list[tuple[str, float]]] = [[] for _ in range(buckets)]
-        for key, value, bucket in pairs:
-            groups[bucket].append((key, value))
+class _Lookup:
+    """Token to ``STRUCT<v, d, n>`` (valence, degree weight, negation
+    factor), compiled into map literals, one per hash bucket."""
+
+    def __init__(self, entries: dict[str, tuple[float, float, float, int]]):
+        n = len(entries)
+        self.buckets = max(1, math.ceil(n / BUCKET_KEYS)) if n > 4 * BUCKET_KEYS else 1
+        groups: list[list[tuple[str, tuple[float, float, float]]]] = [
+            [] for _ in range(self.buckets)]
+        for key, (v, d, neg, h) in entries.items():
+            groups[h % self.buckets].append((key, (v, d, neg)))
         self.maps = [self._map(g) for g in groups]
 
     @staticmethod
-    def _map(pairs: list[tuple[str, float]]) -> Column:
+    def _map(pairs: list[tuple[str, tuple[float, float, float]]]) -> Column:
         if not pairs:
-            return F.create_map().cast("map<string,double>")
+            return F.create_map().cast(f"map<string,{ENTRY_TYPE}>")
         args: list[Column] = []
-        for key, value in sorted(pairs):
-            args += [F.lit(key), F.lit(float(value))]
+        for key, (v, d, neg) in sorted(pairs):
+            args += [F.lit(key), F.struct(F.lit(float(v)).alias("v"), F.lit(float(d)).alias("d"),
+                                          F.lit(float(neg)).alias("n"))]
         return F.create_map(*args)
 
-    @staticmethod
-    def bucket_of(token: Column, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(token), F.lit(buckets)).cast("int")
-
     def get(self, token: Column) -> Column:
+        """The entry of ``token``, or NULL when it is in no dictionary."""
         if self.buckets == 1:
             return F.try_element_at(self.maps[0], token)
-        table = F.array(*self.maps)
-        return F.try_element_at(
-            F.try_element_at(table, self.bucket_of(token, self.buckets) + 1), token)
+        bucket = F.pmod(F.xxhash64(token), F.lit(self.buckets)).cast("int") + 1
+        return F.try_element_at(F.try_element_at(F.array(*self.maps), bucket), token)
 
-    @classmethod
-    def from_rows(cls, rows: list[tuple[str, float, int]]) -> "_Lookup":
-        """``(key, value, xxhash64(key))`` rows; the hash is Spark's own, so
-        building and probing agree on every key's bucket."""
-        n = len(rows)
-        buckets = max(1, math.ceil(n / BUCKET_KEYS)) if n > 4 * BUCKET_KEYS else 1
-        return cls([(k, v, h % buckets) for k, v, h in rows], buckets)
-
-
-def _collect_lookups(df: DataFrame, group: str | None, max_rows: int,
-                     what: str) -> dict[str | None, "_Lookup"]:
-    """One capped collect of ``token, value`` (and an optional ``group``
-    column) into one lookup per group."""
-    cols = [F.col("token"), F.col("value").cast("double"), F.xxhash64("token").alias("h")]
-    if group:
-        cols.append(F.col(group).alias("g"))
-    rows = collect_bounded(df.select(*cols), max_rows, what)
-    grouped: dict[str | None, list[tuple[str, float, int]]] = {}
-    for r in rows:
-        if r["token"] is None or r["value"] is None:
-            continue
-        grouped.setdefault(r["g"] if group else None, []).append((r["token"], r["value"], r["h"]))
-    return {g: _Lookup.from_rows(v) for g, v in grouped.items()}
+
+def _collect(df: DataFrame, max_rows: int, what: str) -> list:
+    """One capped collect of ``token, value`` (plus ``kind`` if present) with
+    Spark's own hash of each token, so building and probing agree."""
+    cols = [F.col("token"), F.col("value").cast("double").alias("value"),
+            F.xxhash64("token").alias("h")]
+    if "kind" in df.columns:
+        cols.append(F.col("kind"))
+    return collect_bounded(df.select(*cols), max_rows, what)
 
 
 @dataclass
 class Lexicon:
     """Word valences, degree words and negators, with the rule constants."""
 
-    valence: _Lookup
-    degree: _Lookup
-    negator: _Lookup
+    entries: _Lookup
     rules: ValenceRules = field(default_factory=ValenceRules)
     stage_cache: dict = field(default_factory=dict, repr=False, compare=False)
 
@@ -121,11 +108,19 @@ class Lexicon:
         lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").alias("value"))
         mods = modifiers.select(F.lower("token").alias("token"), "kind",
                                 F.col("weight").alias("value"))
-        valence = _collect_lookups(lex, None, MAX_LEXICON, "sentiment_lexicon")
-        by_kind = _collect_lookups(mods, "kind", MAX_MODIFIERS, "sentiment_modifiers")
-        empty = _Lookup.from_rows([])
-        return cls(valence.get(None, empty), by_kind.get("degree", empty),
-                   by_kind.get("negator", empty), rules or ValenceRules())
+        entries: dict[str, list] = {}
+        for r in _collect(lex, MAX_LEXICON, "sentiment_lexicon"):
+            if r["token"] is not None and r["value"] is not None:
+                entries.setdefault(r["token"], [0.0, 0.0, 1.0, r["h"]])[0] = r["value"]
+        for r in _collect(mods, MAX_MODIFIERS, "sentiment_modifiers"):
+            if r["token"] is None or r["value"] is None:
+                continue
+            entry = entries.setdefault(r["token"], [0.0, 0.0, 1.0, r["h"]])
+            if r["kind"] == "degree":
+                entry[1] = r["value"]
+            elif r["kind"] == "negator":
+                entry[2] = r["value"]
+        return cls(_Lookup({k: tuple(v) for k, v in entries.items()}), rules or ValenceRules())
 
 
 def _normalise(s: Column, rules: ValenceRules) -> Column:
@@ -141,66 +136,50 @@ def _punctuation_boost(text: Column, rules: ValenceRules) -> Column:
     return exclaims * F.lit(rules.exclaim_step) + question_boost
 
 
-def _fold_rules(tokens: Column, lexicon: Lexicon) -> Column:
-    """Sum of rule-adjusted valences, as one left fold over the tokens.
+def _rule_stages(text: str, lexicon: Lexicon) -> list[tuple[str, Column]]:
+    """Columns computing the rule-adjusted valence sum of ``text``.
 
-    The accumulator carries the degree weights and negation factors of the
-    previous tokens, so no token is looked up twice and nothing is indexed.
-    Sums are kept apart before, at and after the first contrast word, and
-    the capitals boost apart from the rest: whether it applies depends on
-    the whole text and is decided once per row by the caller.  The result
-    is ``STRUCT<base DOUBLE, caps DOUBLE>``.
+    Each token's dictionary entry is looked up once into an array; each
+    token's adjusted valence then reads the entries of the tokens before it
+    by index.  The per-row facts (does the text have a lower-case letter,
+    where is the first contrast word) stay outside the per-token lambdas:
+    the capitals boost is summed apart and added once per row.
     """
     r = lexicon.rules
-    window = max(len(r.degree_decay), r.negation_window)
+    tok, ent, contrast, parts = "_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts"
     zero = F.lit(0.0)
-    start = F.struct(
-        *[zero.alias(f"{part}{kind}") for part in ("before", "at", "after") for kind in ("", "_caps")],
-        F.lit(False).alias("seen"),
-        *[zero.alias(f"d{k}") for k in range(1, window + 1)],
-        *[F.lit(1.0).alias(f"n{k}") for k in range(1, window + 1)])
-
-    def step(acc: Column, t: Column) -> Column:
-        low = F.lower(t)
-        v = F.coalesce(lexicon.valence.get(low), zero)
-        degree = F.coalesce(lexicon.degree.get(low), zero)
-        negation = F.coalesce(lexicon.negator.get(low), F.lit(1.0))
-        boost = sum((acc[f"d{k}"] * F.lit(decay) for k, decay in
-                     enumerate(r.degree_decay, start=1)), zero)
+
+    def adjusted(t: Column, i: Column) -> Column:
+        entries = F.col(ent)
+        v = F.coalesce(F.get(entries, i)["v"], zero)
+        boost = zero
+        for back, decay in enumerate(r.degree_decay, start=1):
+            boost = boost + F.coalesce(F.get(entries, i - back)["d"], zero) * F.lit(decay)
         flip = F.lit(1.0)
-        for k in range(1, r.negation_window + 1):
-            flip = flip * acc[f"n{k}"]
-        base = F.when(v != 0, F.signum(v) * (F.abs(v) + boost) * flip).otherwise(zero)
-        shouting = (v != 0) & t.rlike("\\p{L}") & ~t.rlike("\\p{Ll}")
-        caps = F.when(shouting, F.signum(v) * F.lit(r.caps_boost) * flip).otherwise(zero)
-        is_contrast = low == F.lit(r.contrast_word)
-        first_contrast = is_contrast & ~acc["seen"]
-        fields = []
-        for name, value in (("", base), ("_caps", caps)):
-            fields += [
-                (acc[f"before{name}"] + F.when(~acc["seen"] & ~is_contrast, value)
-                 .otherwise(zero)).alias(f"before{name}"),
-                (acc[f"at{name}"] + F.when(first_contrast, value).otherwise(zero))
-                .alias(f"at{name}"),
-                (acc[f"after{name}"] + F.when(acc["seen"], value).otherwise(zero))
-                .alias(f"after{name}")]
-        fields = [fields[0], fields[3], fields[1], fields[4], fields[2], fields[5]]
-        shifted_d = [degree] + [acc[f"d{k}"] for k in range(1, window)]
-        shifted_n = [negation] + [acc[f"n{k}"] for k in range(1, window)]
-        return F.struct(
-            *fields, (acc["seen"] | is_contrast).alias("seen"),
-            *[c.alias(f"d{k}") for k, c in enumerate(shifted_d, start=1)],
-            *[c.alias(f"n{k}") for k, c in enumerate(shifted_n, start=1)])
-
-    def finish(acc: Column) -> Column:
-        def combine(name: str) -> Column:
-            return F.when(acc["seen"],
-                          acc[f"before{name}"] * F.lit(r.before_contrast) + acc[f"at{name}"]
-                          + acc[f"after{name}"] * F.lit(r.after_contrast)
-                          ).otherwise(acc[f"before{name}"] + acc[f"at{name}"])
-        return F.struct(combine("").alias("base"), combine("_caps").alias("caps"))
-
-    return F.aggregate(tokens, start, step, finish)
+        for back in range(1, r.negation_window + 1):
+            flip = flip * F.coalesce(F.get(entries, i - back)["n"], F.lit(1.0))
+        position, first = i + 1, F.col(contrast)
+        factor = (F.when(first == 0, F.lit(1.0))
+                  .when(position < first, F.lit(r.before_contrast))
+                  .when(position > first, F.lit(r.after_contrast))
+                  .otherwise(F.lit(1.0)))
+        scale = F.signum(v) * flip * factor
+        shouting = t.rlike("\\p{L}") & ~t.rlike("\\p{Ll}")
+        return F.when(v != 0, F.struct(
+            (scale * (F.abs(v) + boost)).alias("base"),
+            F.when(shouting, scale * F.lit(r.caps_boost)).otherwise(zero).alias("caps")))
+
+    def add(acc: Column, x: Column) -> Column:
+        return F.struct((acc["base"] + F.coalesce(x["base"], zero)).alias("base"),
+                        (acc["caps"] + F.coalesce(x["caps"], zero)).alias("caps"))
+
+    start = F.struct(zero.alias("base"), zero.alias("caps"))
+    return [
+        (tok, sentiment_tokens(F.col(text))),
+        (ent, F.transform(F.col(tok), lambda t: lexicon.entries.get(F.lower(t)))),
+        (contrast, F.array_position(F.transform(F.col(tok), F.lower), F.lit(r.contrast_word))),
+        (parts, F.aggregate(F.transform(F.col(tok), adjusted), start, add)),
+    ]
 
 
 def sentiment_stages(text: str, out: str, lexicon: Lexicon,
@@ -217,15 +196,17 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
     tokens = sentiment_tokens(F.col(text))
     if not rules_on:
         plain = F.aggregate(
-            F.transform(tokens, lambda t: F.coalesce(lexicon.valence.get(F.lower(t)), F.lit(0.0))),
+            F.transform(tokens,
+                        lambda t: F.coalesce(lexicon.entries.get(F.lower(t))["v"], F.lit(0.0))),
             F.lit(0.0), lambda acc, v: acc + v)
-        stages = [(out, F.when(F.col(text).isNotNull(), _normalise(plain, r)))]
+        stages = [(total, plain),
+                  (out, F.when(F.col(text).isNotNull(), _normalise(F.col(total), r)))]
     else:
         s = F.col(total)
         boosted = F.when(s != 0, F.signum(s) * (F.abs(s) + _punctuation_boost(F.col(text), r))
                          ).otherwise(F.lit(0.0))
         stages = [
-            (parts, _fold_rules(tokens, lexicon)),
+            *_rule_stages(text, lexicon),
             (total, F.col(parts)["base"] + F.when(F.col(text).rlike("\\p{Ll}"), F.col(parts)["caps"])
              .otherwise(F.lit(0.0))),
             (out, F.when(F.col(text).isNotNull(), _normalise(boosted, r))),
@@ -244,4 +225,4 @@ def score_sentiment(df: DataFrame, text: str, out: str, lexicon: Lexicon,
     """
     for name, expression in sentiment_stages(text, out, lexicon, rules_on):
         df = df.withColumn(name, expression)
-    return df.drop("_vx_parts", "_vx_total")
+    return df.drop("_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts", "_vx_total")

@@ -47,12 +47,19 @@ def split_spaces(c: Column | str) -> Column:
     return F.split(_col(c), " ", -1)
 
 
+# One token: from the first to the last character of a white-space-free
+# run that is not ASCII punctuation (Java's \s and \p{Punct} are ASCII-only).
+TOKEN_PATTERN = "[^\\s\\p{Punct}](?:\\S*[^\\s\\p{Punct}])?"
+
+
 def sentiment_tokens(c: Column | str) -> Column:
     """Tokens for scoring: split on ASCII white space, strip ASCII
-    punctuation from both ends, drop empty tokens.  Case is kept."""
-    pieces = F.split(_col(c), ASCII_WHITESPACE_RUN, -1)
-    stripped = F.transform(pieces, lambda t: F.btrim(t, F.lit(ASCII_PUNCTUATION)))
-    return F.filter(stripped, lambda t: F.length(t) > 0)
+    punctuation from both ends, drop empty tokens.  Case is kept.
+
+    One regular-expression pass extracts exactly those tokens: each match
+    runs from the first to the last non-punctuation character of a piece,
+    and pieces of punctuation alone give no match."""
+    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
 
 
 def count_char(c: Column | str, ch: str) -> Column:
