@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voxtally.functions.text import strip_commas, strip_separators
 from voxtally.functions.times import epoch_seconds, format_time, parse_post_time
 from voxtally.operators.codes import CodeBook
+from voxtally.operators.ranking import top_n_per_group
 
 
 def has_text(column: str = "tweet_text"):
@@ -88,6 +89,19 @@ def parse_post_times(raw: DataFrame) -> DataFrame:
                          format_time("date").alias("date_text"))
 
 
+def top_authors(raw: DataFrame, codes: CodeBook, k: int = 10) -> DataFrame:
+    """``politician, rank, user_handle, n_posts``: the ``k`` authors with
+    the most raw rows per collected-for candidate (unknown codes form the
+    NULL group); ties by handle.  Counts are partial before the shuffle, so
+    a very active author is one row per task, not one task."""
+    counts = (raw.select(codes.name_of("candidate_id").alias("politician"), "user_handle")
+              .groupBy("politician", "user_handle").agg(F.count(F.lit(1)).alias("n_posts")))
+    ranked = top_n_per_group(counts, "politician",
+                             [F.col("n_posts").desc(), F.col("user_handle").asc_nulls_last()],
+                             k, out="rank")
+    return ranked.select("politician", "rank", "user_handle", "n_posts")
+
+
 RAW_TIEBREAK = ("created_at", "user_handle", "candidate_id", "tweet_text", "lang")
 
 

@@ -121,6 +121,26 @@ def dashboard_panels(facts: DataFrame, entities: EntitySet, n: int = LATEST_N) -
     return latest.unionByName(calendar)
 
 
+# Conventional cut-offs of a normalised lexicon score: at least +0.05 is
+# positive, at most -0.05 negative, anything between neutral.
+POSITIVE_FROM = 0.05
+NEGATIVE_TO = -0.05
+
+
+def daily_sentiment_mix(facts: DataFrame, entities: EntitySet) -> DataFrame:
+    """``politician, bucket, n_rows, n_positive, n_neutral, n_negative,
+    share_positive, share_negative`` per tracked candidate and UTC day."""
+    rows = tracked_posts(facts, entities).select(
+        "politician", bucket_start("timestamp", "day").alias("bucket"), rating_double().alias("r"))
+    counts = rows.groupBy("politician", "bucket").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("r") >= POSITIVE_FROM).alias("n_positive"),
+        F.count_if((F.col("r") > NEGATIVE_TO) & (F.col("r") < POSITIVE_FROM)).alias("n_neutral"),
+        F.count_if(F.col("r") <= NEGATIVE_TO).alias("n_negative"))
+    return counts.select("*", (F.col("n_positive") / F.col("n_rows")).alias("share_positive"),
+                         (F.col("n_negative") / F.col("n_rows")).alias("share_negative"))
+
+
 def daily_volume(facts: DataFrame, entities: EntitySet) -> DataFrame:
     """``politician, bucket, n_rows, n_distinct_texts`` per UTC day."""
     rows = tracked_posts(facts, entities).select(

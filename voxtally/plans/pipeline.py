@@ -15,6 +15,10 @@ from voxtally.sources.topic import publish_to_files, read_message_files_stream
 from voxtally.streaming import ingest
 from voxtally.streaming.versions import VersionedTable
 
+# Message files the consumer takes per micro-batch: bounds a batch when a
+# backlog has built up.
+FILES_PER_TRIGGER = 64
+
 
 def raw_to_report_end_to_end(spark: SparkSession, folder: str,
                              work: str | None = None) -> DataFrame:
@@ -32,7 +36,7 @@ def raw_to_report_end_to_end(spark: SparkSession, folder: str,
     publish_to_files(encode_prepared(read_prepared_csv(spark, csv_path)), topic)
 
     query = ingest.start_enrichment(
-        read_message_files_stream(spark, topic), t.entities, t.lexicon,
+        read_message_files_stream(spark, topic, FILES_PER_TRIGGER), t.entities, t.lexicon,
         ingest.version_sink(spark, facts), ingest.version_sink(spark, rejects), checkpoint,
         trigger={"availableNow": True}, name=None)
     query.awaitTermination()

@@ -43,6 +43,12 @@ def deduplicate_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.deduplicate_raw_posts(Inputs(spark, folder).raw_posts)
 
 
+def top_authors_by_candidate(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The most active authors per collected-for candidate."""
+    t = Inputs(spark, folder)
+    return prepare.top_authors(t.raw_posts, t.codes, k)
+
+
 def profile_prepared_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and first and last post time of the prepared posts."""
     t = Inputs(spark, folder)

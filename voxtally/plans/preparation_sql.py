@@ -195,3 +195,13 @@ FROM (SELECT q.rating AS a, f.rating AS b
       FROM ({sentiment_sql("tweet_text", "raw")}) f
       JOIN ({sentiment_sql("tweet_text", "raw", rules=False)}) q USING (rid)) j
 """
+
+TOP_AUTHORS_BY_CANDIDATE_SQL = """
+SELECT politician, rank::INTEGER AS rank, user_handle, n_posts FROM (
+  SELECT politician, user_handle, n_posts,
+         row_number() OVER (PARTITION BY politician ORDER BY n_posts DESC, user_handle NULLS LAST) AS rank
+  FROM (SELECT c.politician, r.user_handle, count(*) AS n_posts
+        FROM raw_posts r LEFT JOIN candidate_codes c ON r.candidate_id = c.candidate_id
+        GROUP BY ALL) g) x
+WHERE rank <= 10
+"""

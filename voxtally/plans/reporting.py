@@ -76,6 +76,12 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_panels(t.scored_posts, t.entities)
 
 
+def daily_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive, neutral and negative posts per tracked candidate and day."""
+    t = Inputs(spark, folder)
+    return reports.daily_sentiment_mix(t.scored_posts, t.entities)
+
+
 def daily_post_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct texts per tracked candidate and UTC day."""
     t = Inputs(spark, folder)

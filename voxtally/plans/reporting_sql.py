@@ -141,3 +141,13 @@ SELECT src.tweet, src.politician, d.politician AS detected
 FROM ({dominant_sql("tweet", "src")}) d JOIN src USING (rid)
 WHERE src.politician IS DISTINCT FROM d.politician
 """
+
+DAILY_SENTIMENT_MIX_SQL = f"""
+SELECT politician, {DAY} AS bucket, count(*) AS n_rows,
+       count(*) FILTER (WHERE rating::DOUBLE >= 0.05) AS n_positive,
+       count(*) FILTER (WHERE rating::DOUBLE > -0.05 AND rating::DOUBLE < 0.05) AS n_neutral,
+       count(*) FILTER (WHERE rating::DOUBLE <= -0.05) AS n_negative,
+       (count(*) FILTER (WHERE rating::DOUBLE >= 0.05)) / count(*) AS share_positive,
+       (count(*) FILTER (WHERE rating::DOUBLE <= -0.05)) / count(*) AS share_negative
+FROM {TRACKED} t GROUP BY ALL
+"""
