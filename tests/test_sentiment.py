@@ -72,3 +72,14 @@ def test_white_space_and_punctuation_tokens(spark, lexicon):
 def test_scores_stay_in_range(spark, lexicon, words):
     (r,) = score(spark, lexicon, [" ".join(words)])
     assert -1.0 <= r <= 1.0
+
+
+def test_awkward_dictionary_tokens_survive(spark):
+    from voxtally.functions.sentiment import Lexicon
+    # Made-up dictionary rows with quotes, a backslash and non-ASCII text.
+    lex = Lexicon.from_tables(
+        spark.createDataFrame([("isn't", 1.5), ("a\\b", -1.0), ("ünï", 2.0), ("x'y'z", 0.5)],
+                              "token string, valence double"),
+        spark.createDataFrame([], "token string, kind string, weight double"))
+    got = score(spark, lex, ["isn't", "a\\b", "ÜNÏ ok", "x'y'z"], rules_on=False)
+    assert got == pytest.approx([round(v / (v * v + 15) ** 0.5, 4) for v in (1.5, -1.0, 2.0, 0.5)])

@@ -50,6 +50,16 @@ class ValenceRules:
 ENTRY_TYPE = "struct<v:double,d:double,n:double>"
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding exactly ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(value: float) -> str:
+    """A Spark SQL double literal of exactly ``value``."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
 class _Lookup:
     """Token to ``STRUCT<v, d, n>`` (valence, degree weight, negation
     factor), compiled into map literals, one per hash bucket."""
@@ -65,13 +75,14 @@ class _Lookup:
 
     @staticmethod
     def _map(pairs: list[tuple[str, tuple[float, float, float]]]) -> Column:
+        """One map literal, parsed from SQL text in a single call."""
         if not pairs:
             return F.create_map().cast(f"map<string,{ENTRY_TYPE}>")
-        args: list[Column] = []
-        for key, (v, d, neg) in sorted(pairs):
-            args += [F.lit(key), F.struct(F.lit(float(v)).alias("v"), F.lit(float(d)).alias("d"),
-                                          F.lit(float(neg)).alias("n"))]
-        return F.create_map(*args)
+        items = ", ".join(
+            f"{sql_string(key)}, named_struct('v', {sql_double(v)}, 'd', {sql_double(d)}, "
+            f"'n', {sql_double(neg)})"
+            for key, (v, d, neg) in sorted(pairs))
+        return F.expr(f"map({items})")
 
     def get(self, token: Column) -> Column:
         """The entry of ``token``, or NULL when it is in no dictionary."""
@@ -81,14 +92,18 @@ class _Lookup:
         return F.try_element_at(F.try_element_at(F.array(*self.maps), bucket), token)
 
 
-def _collect(df: DataFrame, max_rows: int, what: str) -> list:
-    """One capped collect of ``token, value`` (plus ``kind`` if present) with
-    Spark's own hash of each token, so building and probing agree."""
-    cols = [F.col("token"), F.col("value").cast("double").alias("value"),
-            F.xxhash64("token").alias("h")]
-    if "kind" in df.columns:
-        cols.append(F.col("kind"))
-    return collect_bounded(df.select(*cols), max_rows, what)
+def _collect(lexicon: DataFrame, modifiers: DataFrame) -> list:
+    """Both dictionaries in one capped collect: ``token, value, kind, h``
+    (``kind`` NULL for lexicon rows), with Spark's own hash of each token so
+    that building and probing agree on its bucket."""
+    def shaped(df: DataFrame, kind) -> DataFrame:
+        return df.select(F.lower("token").alias("token"), F.col("value").cast("double").alias("value"),
+                         kind.cast("string").alias("kind"))
+    both = (shaped(lexicon.select("token", F.col("valence").alias("value")), F.lit(None))
+            .unionByName(shaped(modifiers.select("token", "kind", F.col("weight").alias("value")),
+                                F.col("kind"))))
+    return collect_bounded(both.withColumn("h", F.xxhash64("token")),
+                           MAX_LEXICON + MAX_MODIFIERS, "sentiment_lexicon and sentiment_modifiers")
 
 
 @dataclass
@@ -105,18 +120,14 @@ class Lexicon:
         """``lexicon``: ``token, valence``; ``modifiers``: ``token, kind,
         weight`` with kind ``degree`` or ``negator``.  Tokens are matched in
         lower case.  Each table is read with one capped collect."""
-        lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").alias("value"))
-        mods = modifiers.select(F.lower("token").alias("token"), "kind",
-                                F.col("weight").alias("value"))
         entries: dict[str, list] = {}
-        for r in _collect(lex, MAX_LEXICON, "sentiment_lexicon"):
-            if r["token"] is not None and r["value"] is not None:
-                entries.setdefault(r["token"], [0.0, 0.0, 1.0, r["h"]])[0] = r["value"]
-        for r in _collect(mods, MAX_MODIFIERS, "sentiment_modifiers"):
+        for r in _collect(lexicon, modifiers):
             if r["token"] is None or r["value"] is None:
                 continue
             entry = entries.setdefault(r["token"], [0.0, 0.0, 1.0, r["h"]])
-            if r["kind"] == "degree":
+            if r["kind"] is None:
+                entry[0] = r["value"]
+            elif r["kind"] == "degree":
                 entry[1] = r["value"]
             elif r["kind"] == "negator":
                 entry[2] = r["value"]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.bounded import collect_bounded
+from voxtally.functions.sentiment import sql_string
 
 MAX_CODES = 10_000
 
@@ -33,7 +34,5 @@ class CodeBook:
         code = F.col(code) if isinstance(code, str) else code
         if not self.names:
             return F.lit(None).cast("string")
-        args: list[Column] = []
-        for key in sorted(self.names):
-            args += [F.lit(key), F.lit(self.names[key])]
-        return F.try_element_at(F.create_map(*args), code.cast("int"))
+        items = ", ".join(f"{key}, {sql_string(self.names[key])}" for key in sorted(self.names))
+        return F.try_element_at(F.expr(f"map({items})"), code.cast("int"))
