@@ -83,3 +83,25 @@ def test_awkward_dictionary_tokens_survive(spark):
         spark.createDataFrame([], "token string, kind string, weight double"))
     got = score(spark, lex, ["isn't", "a\\b", "ÜNÏ ok", "x'y'z"], rules_on=False)
     assert got == pytest.approx([round(v / (v * v + 15) ** 0.5, 4) for v in (1.5, -1.0, 2.0, 0.5)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_backed_dictionary_scores_the_same(spark, data_dir, folder):
+    # A dictionary over the compile cap is joined instead of compiled; both
+    # ways must give the same score for every post, repeated, NULL and
+    # empty texts included.
+    from voxtally.functions.sentiment import Lexicon
+    from voxtally.plans.inputs import Inputs
+    t = Inputs(spark, f"{data_dir}/{folder}")
+    lex_tables = (t.table("sentiment_lexicon"), t.table("sentiment_modifiers"))
+    compiled = Lexicon.from_tables(*lex_tables)
+    joined = Lexicon.from_tables(*lex_tables, max_compiled=0)
+    assert compiled.entries is not None and joined.entries is None
+    posts = t.raw_posts.select("tweet_id", "tweet_text").unionByName(
+        spark.createDataFrame([(-1, None), (-2, ""), (-3, "good but NOT great!!"),
+                               (-4, "good but NOT great!!")], "tweet_id long, tweet_text string"))
+    for rules_on in (True, False):
+        a = score_sentiment(posts, "tweet_text", "r", compiled, rules_on)
+        b = score_sentiment(posts, "tweet_text", "r", joined, rules_on)
+        assert a.count() == b.count() == posts.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

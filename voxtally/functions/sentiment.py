@@ -9,7 +9,10 @@ valences come from tables, so the scorer holds no vocabulary of its own.
 
 The lexicon is compiled into map literals (hash-bucketed when large, since a
 map lookup scans its keys), so scoring is one projection evaluated in the
-JVM: no join, no shuffle and no Python worker.
+JVM: no join, no shuffle and no Python worker.  A dictionary beyond the
+compile cap stays a table: the distinct texts' tokens are joined to it,
+regrouped per text and joined back, and the same rule expression runs over
+the entries found.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.bounded import collect_bounded
+from voxtally.bounded import TooLarge, collect_bounded
 from voxtally.functions.text import count_char, sentiment_tokens
 
 MAX_LEXICON = 200_000
@@ -92,36 +95,58 @@ class _Lookup:
         return F.try_element_at(F.try_element_at(F.array(*self.maps), bucket), token)
 
 
-def _collect(lexicon: DataFrame, modifiers: DataFrame) -> list:
-    """Both dictionaries in one capped collect: ``token, value, kind, h``
-    (``kind`` NULL for lexicon rows), with Spark's own hash of each token so
-    that building and probing agree on its bucket."""
+def _dictionary_rows(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Both dictionaries as ``token, value, kind`` rows (``kind`` NULL for
+    lexicon rows), tokens in lower case."""
     def shaped(df: DataFrame, kind) -> DataFrame:
         return df.select(F.lower("token").alias("token"), F.col("value").cast("double").alias("value"),
                          kind.cast("string").alias("kind"))
-    both = (shaped(lexicon.select("token", F.col("valence").alias("value")), F.lit(None))
+    return (shaped(lexicon.select("token", F.col("valence").alias("value")), F.lit(None))
             .unionByName(shaped(modifiers.select("token", "kind", F.col("weight").alias("value")),
                                 F.col("kind"))))
-    return collect_bounded(both.withColumn("h", F.xxhash64("token")),
-                           MAX_LEXICON + MAX_MODIFIERS, "sentiment_lexicon and sentiment_modifiers")
+
+
+def _entry_table(rows: DataFrame) -> DataFrame:
+    """One ``token, entry STRUCT<v, d, n>`` row per dictionary token, for
+    dictionaries too large to compile."""
+    def value_of(kind: Column) -> Column:
+        return F.max(F.when(kind, F.col("value")))
+    kind = F.col("kind")
+    return (rows.where(F.col("token").isNotNull() & F.col("value").isNotNull())
+            .groupBy("token")
+            .agg(F.struct(F.coalesce(value_of(kind.isNull()), F.lit(0.0)).alias("v"),
+                          F.coalesce(value_of(kind == "degree"), F.lit(0.0)).alias("d"),
+                          F.coalesce(value_of(kind == "negator"), F.lit(1.0)).alias("n"))
+                 .alias("entry")))
 
 
 @dataclass
 class Lexicon:
     """Word valences, degree words and negators, with the rule constants."""
 
-    entries: _Lookup
+    entries: _Lookup | None
     rules: ValenceRules = field(default_factory=ValenceRules)
     stage_cache: dict = field(default_factory=dict, repr=False, compare=False)
+    # ``token, entry`` rows when the dictionaries are too large to compile.
+    table: DataFrame | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, modifiers: DataFrame,
-                    rules: ValenceRules | None = None) -> "Lexicon":
+                    rules: ValenceRules | None = None,
+                    max_compiled: int = MAX_LEXICON + MAX_MODIFIERS) -> "Lexicon":
         """``lexicon``: ``token, valence``; ``modifiers``: ``token, kind,
         weight`` with kind ``degree`` or ``negator``.  Tokens are matched in
-        lower case.  Each table is read with one capped collect."""
+        lower case.  Up to ``max_compiled`` rows are read with one capped
+        collect and compiled into the plan; beyond it the dictionaries stay
+        a table that scoring joins."""
+        rows = _dictionary_rows(lexicon, modifiers)
+        try:
+            collected = collect_bounded(rows.withColumn("h", F.xxhash64("token")), max_compiled,
+                                        "sentiment_lexicon and sentiment_modifiers")
+        except TooLarge:
+            return cls(None, rules or ValenceRules(), table=_entry_table(rows))
         entries: dict[str, list] = {}
-        for r in _collect(lexicon, modifiers):
+        for r in collected:
             if r["token"] is None or r["value"] is None:
                 continue
             entry = entries.setdefault(r["token"], [0.0, 0.0, 1.0, r["h"]])
@@ -147,7 +172,7 @@ def _punctuation_boost(text: Column, rules: ValenceRules) -> Column:
     return exclaims * F.lit(rules.exclaim_step) + question_boost
 
 
-def _rule_stages(text: str, lexicon: Lexicon) -> list[tuple[str, Column]]:
+def _rule_stages(text: str, lexicon: Lexicon, lookup) -> list[tuple[str, Column]]:
     """Columns computing the rule-adjusted valence sum of ``text``.
 
     Each token's dictionary entry is looked up once into an array; each
@@ -155,6 +180,7 @@ def _rule_stages(text: str, lexicon: Lexicon) -> list[tuple[str, Column]]:
     by index.  The per-row facts (does the text have a lower-case letter,
     where is the first contrast word) stay outside the per-token lambdas:
     the capitals boost is summed apart and added once per row.
+    ``lookup(token, index)`` gives the entry of the token at ``index``.
     """
     r = lexicon.rules
     tok, ent, contrast, parts = "_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts"
@@ -187,7 +213,7 @@ def _rule_stages(text: str, lexicon: Lexicon) -> list[tuple[str, Column]]:
     start = F.struct(zero.alias("base"), zero.alias("caps"))
     return [
         (tok, sentiment_tokens(F.col(text))),
-        (ent, F.transform(F.col(tok), lambda t: lexicon.entries.get(F.lower(t)))),
+        (ent, F.transform(F.col(tok), lookup)),
         (contrast, F.array_position(F.transform(F.col(tok), F.lower), F.lit(r.contrast_word))),
         (parts, F.aggregate(F.transform(F.col(tok), adjusted), start, add)),
     ]
@@ -205,10 +231,15 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
     r = lexicon.rules
     parts, total = "_vx_parts", "_vx_total"
     tokens = sentiment_tokens(F.col(text))
+    if lexicon.entries is not None:
+        def lookup(t: Column, i: Column) -> Column:
+            return lexicon.entries.get(F.lower(t))
+    else:
+        def lookup(t: Column, i: Column) -> Column:
+            return F.try_element_at(F.col(FOUND), i)
     if not rules_on:
         plain = F.aggregate(
-            F.transform(tokens,
-                        lambda t: F.coalesce(lexicon.entries.get(F.lower(t))["v"], F.lit(0.0))),
+            F.transform(tokens, lambda t, i: F.coalesce(lookup(t, i)["v"], F.lit(0.0))),
             F.lit(0.0), lambda acc, v: acc + v)
         stages = [(total, plain),
                   (out, F.when(F.col(text).isNotNull(), _normalise(F.col(total), r)))]
@@ -217,7 +248,7 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
         boosted = F.when(s != 0, F.signum(s) * (F.abs(s) + _punctuation_boost(F.col(text), r))
                          ).otherwise(F.lit(0.0))
         stages = [
-            *_rule_stages(text, lexicon),
+            *_rule_stages(text, lexicon, lookup),
             (total, F.col(parts)["base"] + F.when(F.col(text).rlike("\\p{Ll}"), F.col(parts)["caps"])
              .otherwise(F.lit(0.0))),
             (out, F.when(F.col(text).isNotNull(), _normalise(boosted, r))),
@@ -226,14 +257,43 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
     return stages
 
 
+# Per text, the dictionary entries of its tokens keyed by token position
+# (table-backed dictionaries only).
+FOUND = "_vx_found"
+
+
+def _found_entries(df: DataFrame, text: str, table: DataFrame) -> DataFrame:
+    """``df`` with ``FOUND MAP<INT, entry>``: for each token of ``text``
+    that is in the dictionary table, its position and entry.
+
+    Scores depend on the text alone, so the work is done once per distinct
+    text: a hot text that fills a third of the rows is one row after the
+    map-side de-duplication.  Tokens meet the dictionary in a shuffle join
+    (adaptive execution splits hot tokens), entries regroup per text, whose
+    group is bounded by the text's own tokens, and the maps join back.
+    """
+    key = "_vx_text"
+    texts = df.select(F.col(text).alias(key)).where(F.col(key).isNotNull()).distinct()
+    tokens = texts.select(key, F.posexplode(F.transform(sentiment_tokens(F.col(key)), F.lower))
+                          .alias("_vx_pos", "token"))
+    found = (tokens.join(table, "token")
+             .groupBy(key)
+             .agg(F.map_from_entries(F.collect_list(F.struct("_vx_pos", "entry"))).alias(FOUND)))
+    return df.join(found, df[text] == found[key], "left").drop(key)
+
+
 def score_sentiment(df: DataFrame, text: str, out: str, lexicon: Lexicon,
                     rules_on: bool = True) -> DataFrame:
     """Add ``out DOUBLE``: the sentiment of column ``text`` in [-1, 1].
 
     With ``rules_on=False`` the score is the normalised plain sum of the
     token valences.  NULL text gives NULL; text without tokens gives 0.
-    Works unchanged on streaming DataFrames.
+    With a compiled dictionary, scoring is a projection and works unchanged
+    on streaming DataFrames; a table-backed one joins, so streams score in
+    ``foreachBatch``.
     """
+    if lexicon.entries is None:
+        df = _found_entries(df, text, lexicon.table)
     for name, expression in sentiment_stages(text, out, lexicon, rules_on):
         df = df.withColumn(name, expression)
-    return df.drop("_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts", "_vx_total")
+    return df.drop("_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts", "_vx_total", FOUND)
