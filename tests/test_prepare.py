@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from voxtally.operators.codes import CodeBook
@@ -62,3 +64,29 @@ def test_code_lookup_keeps_rows(spark):
     df = spark.createDataFrame([(2,), (5,), (None,)], "candidate_id int")
     got = [r[0] for r in df.select(codes(spark).name_of(F.col("candidate_id"))).collect()]
     assert got == ["trump", None, None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_joined_code_book_gives_the_same_rows(spark, data_dir, folder):
+    # A code table over the compile cap is joined instead; every job that
+    # names codes must give the same rows either way.
+    from voxtally.operators.enrich import label_agreement_flags
+    from voxtally.operators.prepare import map_candidate_codes, top_authors, validate_raw_posts
+    from voxtally.operators.sketches import approx_distinct_authors
+    from voxtally.plans.inputs import Inputs
+    t = Inputs(spark, f"{data_dir}/{folder}")
+    compiled = CodeBook.from_table(t.table("candidate_codes"))
+    joined = CodeBook.from_table(t.table("candidate_codes"), max_rows=0)
+    assert compiled.names is not None and joined.names is None
+    raw_posts = t.raw_posts.unionByName(raw(spark, [(-1, None, "u", 99, None, None, None),
+                                                    (-2, "x", "u", None, "y", None, None)]))
+    jobs = [lambda c: map_candidate_codes(raw_posts, c),
+            lambda c: prepare_posts(raw_posts, c, ordered=False),
+            lambda c: validate_raw_posts(raw_posts, c),
+            lambda c: top_authors(raw_posts, c),
+            lambda c: approx_distinct_authors(raw_posts, c),
+            lambda c: label_agreement_flags(raw_posts, c, t.entities)]
+    for job in jobs:
+        a, b = job(compiled), job(joined)
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -26,17 +26,17 @@ def drop_null_text(raw: DataFrame, column: str = "tweet_text") -> DataFrame:
 def map_candidate_codes(raw: DataFrame, codes: CodeBook) -> DataFrame:
     """``tweet_id, candidate_id, politician``: the name of each code, NULL
     for an unknown or NULL code; no row is lost or added."""
-    return raw.select("tweet_id", "candidate_id",
-                      codes.name_of("candidate_id").alias("politician"))
+    return codes.with_name(raw.select("tweet_id", "candidate_id"), "candidate_id", "politician")
 
 
 def prepared_columns(raw: DataFrame, codes: CodeBook, keep: tuple[str, ...] = ()) -> DataFrame:
     """The unordered prepared rows: ``date, text, politician`` (plus ``keep``)."""
-    return drop_null_text(raw).select(
+    named = codes.with_name(drop_null_text(raw), "candidate_id", "_vx_name")
+    return named.select(
         *keep,
         parse_post_time("created_at").alias("date"),
         strip_commas("tweet_text").alias("text"),
-        codes.name_of("candidate_id").alias("politician"),
+        F.col("_vx_name").alias("politician"),
     )
 
 
@@ -94,7 +94,7 @@ def top_authors(raw: DataFrame, codes: CodeBook, k: int = 10) -> DataFrame:
     the most raw rows per collected-for candidate (unknown codes form the
     NULL group); ties by handle.  Counts are partial before the shuffle, so
     a very active author is one row per task, not one task."""
-    counts = (raw.select(codes.name_of("candidate_id").alias("politician"), "user_handle")
+    counts = (codes.with_name(raw.select("candidate_id", "user_handle"), "candidate_id", "politician")
               .groupBy("politician", "user_handle").agg(F.count(F.lit(1)).alias("n_posts")))
     ranked = top_n_per_group(counts, "politician",
                              [F.col("n_posts").desc(), F.col("user_handle").asc_nulls_last()],
@@ -132,11 +132,11 @@ def validate_raw_posts(raw: DataFrame, codes: CodeBook) -> DataFrame:
     """
     repeated = (raw.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("tweet_id", F.lit(True).alias("_repeated")))
-    flagged = raw.join(repeated, "tweet_id", "left")
+    flagged = codes.with_name(raw.join(repeated, "tweet_id", "left"), "candidate_id", "_vx_name")
     reasons = F.array(
         F.when(~has_text(), F.lit("missing_text")),
         F.when(parse_post_time("created_at").isNull(), F.lit("bad_time")),
-        F.when(codes.name_of("candidate_id").isNull(), F.lit("unknown_code")),
+        F.when(F.col("_vx_name").isNull(), F.lit("unknown_code")),
         F.when(F.col("_repeated"), F.lit("repeated_id")),
     )
     return flagged.select(

@@ -42,7 +42,7 @@ def approx_distinct_authors(raw: DataFrame, codes: CodeBook,
                             rsd: float = DISTINCT_RSD) -> DataFrame:
     """``politician, n_rows, approx_authors`` per collected-for candidate;
     unknown and NULL codes form the NULL group."""
-    rows = raw.select(codes.name_of("candidate_id").alias("politician"), "user_handle")
+    rows = codes.with_name(raw.select("candidate_id", "user_handle"), "candidate_id", "politician")
     return rows.groupBy("politician").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("user_handle", rsd).alias("approx_authors"))

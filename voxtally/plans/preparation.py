@@ -155,7 +155,7 @@ def train_candidate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the collected-for candidate from post text; predict held-out
     posts (ids divisible by 5)."""
     t = Inputs(spark, folder)
-    raw = t.raw_posts.withColumn("label", t.codes.name_of("candidate_id"))
+    raw = t.codes.with_name(t.raw_posts, "candidate_id", "label")
     has_text = prepare.has_text()
     held_out = (F.col("tweet_id") % 5) == 0
     train = raw.where(has_text & F.col("label").isNotNull() & ~held_out)
