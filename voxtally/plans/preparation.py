@@ -88,10 +88,14 @@ def store_prepared_posts_by_day(spark: SparkSession, folder: str,
     target = output or scratch_path(spark, "prepared_by_day")
     rows = prepare.prepare_posts(t.raw_posts, t.codes, ordered=False)
     rows = rows.withColumn("day", F.to_date("date"))
-    # Range-partition on (day, time): each task writes a few consecutive
-    # days, and a day with very many posts is cut across several tasks.
+    # Range-partition on (day, time, row sequence): each task writes a few
+    # consecutive days, and a day with very many posts, or very many posts
+    # without a date or at one instant, is cut across several tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, F.col("day").asc_nulls_last(), F.col("date").asc_nulls_last())
+    (rows.withColumn("_vx_seq", F.monotonically_increasing_id())
+     .repartitionByRange(n, F.col("day").asc_nulls_last(), F.col("date").asc_nulls_last(),
+                         F.col("_vx_seq"))
+     .drop("_vx_seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
     return spark.read.parquet(target).select("date", "text", "politician", "day")
