@@ -205,3 +205,17 @@ SELECT politician, rank::INTEGER AS rank, user_handle, n_posts FROM (
         GROUP BY ALL) g) x
 WHERE rank <= 10
 """
+
+BACKFILL_FACTS_FROM_RAW_SQL = f"""
+WITH facts AS MATERIALIZED (
+  SELECT p.tweet_id, replace(replace(p.text, chr(13), ''), chr(10), '') AS tweet,
+         coalesce(p.politician, 'nan') AS given_politician,
+         epoch(p.date)::BIGINT AS "timestamp", row_number() OVER () AS rid
+  FROM {PREPARED} p)
+SELECT f.tweet_id, f.tweet, f.given_politician, f."timestamp", s.rating::FLOAT AS rating,
+       d.politician,
+       coalesce(translate(f.given_politician, '{UPPER}', '{LOWER}')
+                = translate(d.politician, '{UPPER}', '{LOWER}'), false) AS is_correct_politician
+FROM facts f JOIN ({sentiment_sql("tweet", "facts")}) s USING (rid)
+JOIN ({dominant_sql("tweet", "facts")}) d USING (rid)
+"""
