@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from voxtally.functions.messages import encode_message
@@ -47,3 +49,26 @@ def test_week_starts_on_monday(spark):
     got = [r[0] for r in df.select(bucket_start("e", "week")).collect()]
     assert got == [dt.datetime(2016, 8, 29), dt.datetime(2016, 9, 5), dt.datetime(2016, 12, 26),
                    None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tagged_enrichment_splits_into_facts_and_rejects(spark, data_dir, folder):
+    # The one-projection form that streams plan once must give the same
+    # facts and rejects as decoding, enriching and rejecting apart.
+    from voxtally.operators.enrich import (
+        enrich_decoded,
+        enrich_or_reject,
+        tagged_facts,
+        tagged_rejects,
+    )
+    from voxtally.plans.inputs import Inputs
+    t = Inputs(spark, f"{data_dir}/{folder}")
+    messages = t.post_messages
+    tagged = enrich_or_reject(messages, t.entities, t.lexicon)
+    pairs = [(tagged_facts(tagged), enrich_decoded(decode_messages(messages), t.entities,
+                                                   t.lexicon, spread=False)),
+             (tagged_rejects(tagged), reject_messages(messages))]
+    for got, want in pairs:
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert tagged.count() == messages.count()
