@@ -71,13 +71,21 @@ def top_n_per_group(df: DataFrame, group: str, order: Sequence[Column], n: int,
 
     Two rounds of ``row_number() <= n``, each planned with partial
     ``WindowGroupLimit``s that trim rows before they are shuffled: first per
-    (group, slice of input partitions), then per group.  No task receives
-    more than about ``n * spread`` rows of a group, however skewed it is.
+    (group, slice of input partitions), then per group.  A task of the
+    final round receives at most ``n * spread`` rows of a group, and one of
+    the first round ``n`` rows from each of its slice's input partitions,
+    however skewed the group is.  ``spread`` defaults to the square root of
+    the session's shuffle partitions or cores, whichever is larger; it is
+    not read from the input, whose partition count would cost a job when
+    the input is itself the result of a shuffle.
     """
     if df.isStreaming:
         raise ValueError("top_n_per_group works on batch DataFrames")
     if spread is None:
-        spread = max(1, math.isqrt(df.rdd.getNumPartitions()))
+        spark = df.sparkSession
+        width = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    spark.sparkContext.defaultParallelism)
+        spread = max(1, math.isqrt(width))
     sliced = df.withColumn("_vx_slice", F.spark_partition_id() % F.lit(spread))
     first = Window.partitionBy(group, "_vx_slice").orderBy(*order)
     trimmed = (sliced.withColumn("_vx_rn", F.row_number().over(first))
