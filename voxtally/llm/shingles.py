@@ -45,13 +45,18 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
+def hashed_words(text: str | None) -> np.ndarray:
+    """The hash of each word of a text."""
+    words = words_of(text)
+    return np.fromiter(map(_WORDS.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct shingle hashes of a whole text."""
-    words = words_of(text)
-    n = len(words)
+    hashes = hashed_words(text)
+    n = len(hashes)
     if not n:
-        return np.empty(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), dtype=np.uint64, count=n)
+        return hashes
     if n < WIDTH:
         total = np.array([n], dtype=np.uint64) * _SHORT
         for i in range(n):
