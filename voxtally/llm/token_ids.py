@@ -9,39 +9,104 @@ does not hold, and the text is encoded as a whole.
 
 from __future__ import annotations
 
+import json
 import os
+import string
+from array import array
 
 import numpy as np
 
+#: Characters of text that are split into words at once.
+_AT_ONCE = 1_000_000
+#: Letters below this one, but for one, have the same lower case everywhere
+#: and no decomposed form that would have to be composed first.
+_NOT_LATIN = "\u0250"
+
+
+def _plain_definition(definition: str) -> str:
+    """The same vocabulary and merges without a normalizer and a split pattern,
+    for plain words in lower case, which those leave alone."""
+    parts = json.loads(definition)
+    parts["normalizer"] = None
+    parts["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    return json.dumps(parts)
+
 
 class TokenEncoder:
     """Encodes texts by a tokenizer's JSON definition; strings that look like
-    special tokens are ordinary text.  Forgets its words beyond ``limit``."""
+    special tokens are ordinary text.
+
+    Known words live in two generations of at most ``limit`` words each: when
+    the newer one is full it becomes the older one, and words that are met
+    again move back, so frequent words stay and memory is bounded.
+    """
 
-    def __init__(self, definition: str, end: int, limit: int = 500_000):
+    def __init__(self, definition: str, end: int, limit: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.plain = Tokenizer.from_str(_plain_definition(definition))
+        for tokenizer in (self.tokenizer, self.plain):
+            tokenizer.encode_special_tokens = True
+        self.lower = "Lowercase" in json.dumps(json.loads(definition)["normalizer"])
+        self.marks = {"": b""}
         self.end = np.array([end], dtype="<u4").tobytes()
         self.limit = limit
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words with their ids, each with the space before it; words with
+        white space at an edge have none.  Most words are Latin letters with
+        marks behind them, which every split pattern parts there."""
+        known, older = self.words, self.older
+        split, other = [], []
+        for w in words:
+            if w in older:
+                known[w] = older[w]
+                continue
+            letters = w.rstrip(string.punctuation)
+            if letters.isalpha() and max(letters) < _NOT_LATIN and "İ" not in letters:
+                split.append((w, letters, w[len(letters):]))
+            elif not w or w[0].isspace() or w[-1].isspace():
+                known[w] = None
+            else:
+                other.append(w)
+        new = list({letters for _, letters, _ in split if letters not in known and letters not in older})
+        space = "" if self.lower else " "
+        ids = dict(zip(new, self._encode([space + (w.lower() if self.lower else w) for w in new], self.plain)))
+        for marks in {m for _, _, m in split} - self.marks.keys():
+            if len(self.marks) > 10_000:
+                self.marks = {"": b""}
+            self.marks[marks] = self._encode([marks])[0]
+        for w, letters, marks in split:
+            found = ids.get(letters) or known.get(letters) or older[letters]
+            known[w] = found + (self.marks.get(marks) or self._encode([marks])[0]) if marks else found
+        known.update(zip(other, self._encode([" " + w for w in other])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text and the end id, as little-endian 32-bit integers.
         A null text counts as empty."""
+        out: list[bytes] = []
+        start = size = 0
+        for i, text in enumerate(texts):
+            size += len(text or "")
+            if size > _AT_ONCE or i == len(texts) - 1:
+                out += self._encode_some(texts[start:i + 1])
+                start, size = i + 1, 0
+        return out
+
+    def _encode_some(self, texts: list[str | None]) -> list[bytes]:
         if len(self.words) > self.limit:
-            self.words.clear()
+            self.older, self.words = self.words, {}
+        # Where white space is dropped anyway, line ends are spaces too.
+        split = [(text.replace("\n", " ") if self.lower else text).split(" ") if text else [""] for text in texts]
         known = self.words
-        split = [(text or "").split(" ") for text in texts]
-        new = list({w for words in split for w in words[1:] if w not in known})
-        apart = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(zip(apart, self._encode([" " + w for w in apart])))
+        self._learn(list(set().union(*split).difference(known)))
         heads = self._encode([words[0] for words in split])
         out = []
         for text, head, words in zip(texts, heads, split):
