@@ -13,6 +13,7 @@ import json
 import os
 import string
 from array import array
+from itertools import repeat
 
 import numpy as np
 
@@ -100,22 +101,32 @@ class TokenEncoder:
                 start, size = i + 1, 0
         return out
 
+    def _prepared(self, text: str) -> str:
+        """Where the tokenizer drops case and white space, drop line ends and
+        the case of Latin texts first, which leaves fewer distinct words."""
+        if self.lower:
+            text = text.replace("\n", " ")
+            if max(text) < _NOT_LATIN and "İ" not in text:
+                text = text.lower()
+        return text
+
     def _encode_some(self, texts: list[str | None]) -> list[bytes]:
         if len(self.words) > self.limit:
             self.older, self.words = self.words, {}
-        # Where white space is dropped anyway, line ends are spaces too.
-        split = [(text.replace("\n", " ") if self.lower else text).split(" ") if text else [""] for text in texts]
+        split = [self._prepared(text).split(" ") if text else [""] for text in texts]
         known = self.words
         self._learn(list(set().union(*split).difference(known)))
-        heads = self._encode([words[0] for words in split])
+        # Only where spaces count does a text's first word differ from the others.
+        heads = repeat(b"") if self.lower else self._encode([words[0] for words in split])
+        skipped = 0 if self.lower else 1
         out = []
         for text, head, words in zip(texts, heads, split):
             try:
-                if words[0][-1:].isspace():
+                if skipped and words[0][-1:].isspace():
                     raise TypeError
-                out.append(head + b"".join(map(known.__getitem__, words[1:])) + self.end)
+                out.append(head + b"".join(map(known.__getitem__, words[skipped:])) + self.end)
             except TypeError:  # a word with white space at its edge has no ids of its own
-                out.append(self._encode([text])[0] + self.end)
+                out.append(self._encode([text or ""])[0] + self.end)
         return out
 
 
