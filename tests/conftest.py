@@ -33,8 +33,8 @@ def scratch():
 TEST_LEXICON = [("good", 2.0), ("great", 3.0), ("love", 2.5), ("bad", -2.0), ("awful", -3.0)]
 TEST_MODIFIERS = [("very", "degree", 0.293), ("slightly", "degree", -0.293),
                   ("not", "negator", -0.74), ("never", "negator", -0.74)]
-TEST_ALIASES = [("trump", 1, ["trump", "donald"]), ("clinton", 2, ["clinton", "hillary"]),
-                ("obama", 3, ["obama", "barack"]), ("sanders", 4, ["sanders", "bernie"])]
+TEST_ALIASES = [("velde", 1, ["velde", "marius"]), ("hartwig", 2, ["hartwig", "ottilie"]),
+                ("quist", 3, ["quist", "joakim"]), ("wendler", 4, ["wendler", "ludwig"])]
 
 
 @pytest.fixture(scope="session")

@@ -3,17 +3,17 @@ from pyspark.sql import functions as F
 from voxtally.functions.entities import dominant_entity, labels_agree, mention_array
 
 CASES = [
-    ("@HillaryClinton @realDonaldTrump", "clinton"),
-    ("@realDonaldTrump @HillaryClinton", "trump"),
-    ("Obama met Bernie Sanders", "sanders"),
-    ("bernie barack obama sanders", "sanders"),
-    ("a TRUMPET solo", "trump"),
-    ("lunch at McDonalds", "trump"),
+    ("@OttilieHartwig @realMariusVelde", "hartwig"),
+    ("@realMariusVelde @OttilieHartwig", "velde"),
+    ("Quist met Ludwig Wendler", "wendler"),
+    ("ludwig joakim quist wendler", "wendler"),
+    ("a VELDEET solo", "velde"),
+    ("lunch at McMariuss", "velde"),
     ("nobody here", None),
     ("", None),
     (None, None),
     # Unicode letters never match ASCII alias letters (Kelvin sign, dotted I).
-    ("Kİ TRUMPİ", "trump"),
+    ("Kİ VELDEİ", "velde"),
     ("obäma", None),
 ]
 
@@ -26,19 +26,19 @@ def test_dominant_entity_cases(spark, entities):
 
 
 def test_offsets_count_code_points(spark, entities):
-    df = spark.createDataFrame([("\U0001F600\U0001F600 obama obama",)], "t string")
+    df = spark.createDataFrame([("\U0001F600\U0001F600 quist quist",)], "t string")
     (row,) = df.select(F.inline(mention_array(F.col("t"), entities))).collect()
-    assert (row["politician"], row["mentions"], row["first_offset"]) == ("obama", 2, 3)
+    assert (row["politician"], row["mentions"], row["first_offset"]) == ("quist", 2, 3)
 
 
 def test_counts_do_not_overlap(spark, entities):
-    df = spark.createDataFrame([("trumptrumptrump donaldtrump",)], "t string")
+    df = spark.createDataFrame([("veldeveldevelde mariusvelde",)], "t string")
     (row,) = df.select(F.inline(mention_array(F.col("t"), entities))).collect()
     assert row["mentions"] == 5
 
 
 def test_label_agreement(spark):
-    df = spark.createDataFrame([(0, "Trump", "trump"), (1, "obama", "trump"), (2, "obama", None),
+    df = spark.createDataFrame([(0, "Velde", "velde"), (1, "quist", "velde"), (2, "quist", None),
                                 (3, None, None), (4, "nan", "nan")], "i int, a string, b string")
     got = [r[0] for r in df.orderBy("i").select(labels_agree(F.col("a"), F.col("b"))).collect()]
     assert got == [True, False, False, False, True]

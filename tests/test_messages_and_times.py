@@ -72,3 +72,10 @@ def test_tagged_enrichment_splits_into_facts_and_rejects(spark, data_dir, folder
         assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert tagged.count() == messages.count()
+
+
+def test_times_with_a_trailing_line_break_are_refused(spark):
+    from pyspark.sql import functions as F
+    from voxtally.functions.times import parse_post_time
+    df = spark.createDataFrame([("2025-08-04 10:00:00\n",), ("2025-08-04T10:00:00Z\n",)], "t string")
+    assert [r[0] for r in df.select(parse_post_time(F.col("t"))).collect()] == [None, None]

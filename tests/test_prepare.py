@@ -17,7 +17,7 @@ from voxtally.sources.files import read_prepared_csv, read_raw_csv, write_prepar
 
 def codes(spark):
     return CodeBook.from_table(spark.createDataFrame(
-        [(1, "clinton"), (2, "trump"), (3, "obama"), (4, "sanders")],
+        [(1, "hartwig"), (2, "velde"), (3, "quist"), (4, "wendler")],
         "candidate_id int, politician string"))
 
 
@@ -63,7 +63,7 @@ def test_deduplicate_prefers_most_reshared_copy(spark):
 def test_code_lookup_keeps_rows(spark):
     df = spark.createDataFrame([(2,), (5,), (None,)], "candidate_id int")
     got = [r[0] for r in df.select(codes(spark).name_of(F.col("candidate_id"))).collect()]
-    assert got == ["trump", None, None]
+    assert got == ["velde", None, None]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -90,3 +90,12 @@ def test_joined_code_book_gives_the_same_rows(spark, data_dir, folder):
         a, b = job(compiled), job(joined)
         assert a.columns == b.columns
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_prepared_csv_keeps_empty_texts_and_carriage_returns(spark, scratch):
+    texts = ["first\rsecond", ",,,", "third\r\nfourth\rfifth", "plain\nline"]
+    rows = [(i, f"2016-08-30 14:41:2{i}", "u", 2, t, 0, "en") for i, t in enumerate(texts)]
+    prepared = prepare_posts(raw(spark, rows), codes(spark)).coalesce(1)
+    write_prepared_csv(prepared, f"{scratch}/prepared")
+    again = read_prepared_csv(spark, f"{scratch}/prepared").orderBy("date").collect()
+    assert [r["text"] for r in again] == [t.replace(",", "") for t in texts]

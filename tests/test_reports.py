@@ -25,31 +25,31 @@ def facts(spark, rows):
 
 
 def test_latest_n_counts_null_time_as_newest(spark, entities):
-    rows = [("a", "x", 10, 0.1, "trump", False), ("b", "x", 20, 0.3, "trump", False),
-            ("c", "x", 20, 0.5, "trump", False), ("d", "x", None, 0.9, "trump", False)]
+    rows = [("a", "x", 10, 0.1, "velde", False), ("b", "x", 20, 0.3, "velde", False),
+            ("c", "x", 20, 0.5, "velde", False), ("d", "x", None, 0.9, "velde", False)]
     (row,) = latest_mean(facts(spark, rows), entities, n=2).collect()
     # The NULL time ranks first; the tie at 20 goes to the smaller text "b".
     assert abs(row["average_rating"] - (0.9 + 0.3) / 2) < 1e-6
 
 
 def test_wide_series_leaves_gaps_null(spark, entities):
-    rows = [("a", "x", 86400, 0.5, "trump", False), ("b", "x", 2 * 86400, 0.25, "obama", False),
-            ("c", "x", None, 0.75, "obama", False), ("d", "x", 86400, 0.5, "nobody", False)]
+    rows = [("a", "x", 86400, 0.5, "velde", False), ("b", "x", 2 * 86400, 0.25, "quist", False),
+            ("c", "x", None, 0.75, "quist", False), ("d", "x", 86400, 0.5, "nobody", False)]
     got = series_wide(facts(spark, rows), entities, "day").collect()
-    assert [(r["trump"], r["obama"], r["clinton"]) for r in got] == [(0.5, None, None),
+    assert [(r["velde"], r["quist"], r["hartwig"]) for r in got] == [(0.5, None, None),
                                                                     (None, 0.25, None)]
 
 
 def test_null_bucket_sorts_last(spark, entities):
-    rows = [("a", "x", None, 0.5, "trump", False), ("b", "x", 86400, 0.25, "trump", False)]
+    rows = [("a", "x", None, 0.5, "velde", False), ("b", "x", 86400, 0.25, "velde", False)]
     got = mean_by_period(facts(spark, rows), entities, "day").collect()
     assert [r["bucket"] is None for r in got] == [False, True]
 
 
 def test_trailing_window_counts_empty_days(spark, entities):
     day = 86400
-    rows = [("a", "x", 0, 1.0, "trump", False), ("b", "x", 6 * day, 0.0, "trump", False),
-            ("c", "x", 7 * day, 0.5, "trump", False)]
+    rows = [("a", "x", 0, 1.0, "velde", False), ("b", "x", 6 * day, 0.0, "velde", False),
+            ("c", "x", 7 * day, 0.5, "velde", False)]
     got = {r["day"].day: (r["n_rows_7d"], r["average_rating_7d"])
            for r in trailing_mean(facts(spark, rows), entities).collect()}
     assert got == {1: (1, 1.0), 7: (2, 0.5), 8: (2, 0.25)}
@@ -58,7 +58,7 @@ def test_trailing_window_counts_empty_days(spark, entities):
 def skewed(spark, n=3000, seed=7):
     # Made-up posts; one candidate holds most rows, with many tied times.
     rng = random.Random(seed)
-    names = ["trump"] * 8 + ["clinton", "obama"]
+    names = ["velde"] * 8 + ["hartwig", "quist"]
     rows = [(f"t{rng.randrange(50)}", rng.choice(["x", "y"]), rng.choice([None, *range(40)]),
              float(rng.randrange(-4, 5)) / 4, rng.choice(names), rng.random() < 0.5)
             for _ in range(n)]

@@ -105,3 +105,20 @@ def test_table_backed_dictionary_scores_the_same(spark, data_dir, folder):
         b = score_sentiment(posts, "tweet_text", "r", joined, rules_on)
         assert a.count() == b.count() == posts.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_valences_that_cancel_take_no_boost(spark):
+    from voxtally.functions.sentiment import Lexicon
+    words = Lexicon.from_tables(
+        spark.createDataFrame([("up", 0.3), ("more", 0.1), ("down", -0.4)], "token string, valence double"),
+        spark.createDataFrame([], "token string, kind string, weight double"))
+    assert score(spark, words, ["more up down!!", "up more down??", "down up more!"]) == [0.0, 0.0, 0.0]
+
+
+def test_filter_on_the_score_stays_above_scoring(spark, lexicon):
+    texts = [(t * 40,) for t, _ in CASES] * 5
+    df = score_sentiment(spark.createDataFrame(texts, "t string"), "t", "r", lexicon)
+    positive = df.where("r > 0.1")
+    plan = positive._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Filter") < plan.index("Generate")
+    assert positive.count() == sum(r["r"] > 0.1 for r in df.collect())

@@ -13,9 +13,9 @@ DRAIN = {"availableNow": True}
 def fact_rows():
     # Made-up facts; the later files hold rows older than earlier ones.
     day = 86400
-    return [[("a", "trump", 3 * day, 0.5, "trump", True), ("b", "x", 4 * day, -0.5, "obama", False)],
-            [("c", "x", day, 1.0, "trump", False), ("d", "x", None, 0.25, "trump", False)],
-            [("e", "x", 2 * day, 0.0, "obama", False), ("f", "x", 0, -1.0, "trump", False)]]
+    return [[("a", "velde", 3 * day, 0.5, "velde", True), ("b", "x", 4 * day, -0.5, "quist", False)],
+            [("c", "x", day, 1.0, "velde", False), ("d", "x", None, 0.25, "velde", False)],
+            [("e", "x", 2 * day, 0.0, "quist", False), ("f", "x", 0, -1.0, "velde", False)]]
 
 
 def write_files(spark, folder, batches, schema):
@@ -69,9 +69,9 @@ def message_rows(values, start=0):
 
 
 def test_enrichment_quarantines_and_upserts(spark, scratch, entities, lexicon):
-    values = [b"2016-08-30 14:41:22,trump is good,trump", b"bad,message", b"\xff,a,b",
-              b"2016-08-30 14:41:23,obama is bad,clinton", None,
-              b"2016-08-30 14:41:24,trump is great,trump"]
+    values = [b"2016-08-30 14:41:22,velde is good,velde", b"bad,message", b"\xff,a,b",
+              b"2016-08-30 14:41:23,quist is bad,hartwig", None,
+              b"2016-08-30 14:41:24,velde is great,velde"]
     write_files(spark, f"{scratch}/topic", [message_rows(values[:3]), message_rows(values[3:], 3)],
                 MESSAGES)
     stream = (spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", "1")
@@ -81,7 +81,7 @@ def test_enrichment_quarantines_and_upserts(spark, scratch, entities, lexicon):
                             DRAIN).awaitTermination()
     facts = VersionedTable(spark, f"{scratch}/f").read_all().orderBy("offset").collect()
     assert [(r["offset"], r["politician"], r["is_correct_politician"]) for r in facts] == [
-        (0, "trump", True), (3, "obama", False), (5, "trump", True)]
+        (0, "velde", True), (3, "quist", False), (5, "velde", True)]
     rejects = VersionedTable(spark, f"{scratch}/r").read_all()
     assert sorted(r["reason"] for r in rejects.collect()) == [
         "field_count", "invalid_utf8", "null_value"]
@@ -92,7 +92,7 @@ def test_enrichment_quarantines_and_upserts(spark, scratch, entities, lexicon):
     upserted = ingest.read_upserted(spark, f"{scratch}/u").orderBy("post_key").collect()
     # Keys 0, 0 and 2 (offsets 0, 3, 5): the later arrival wins for key 0.
     assert [(r["post_key"], r["tweet"]) for r in upserted] == [
-        ("0", "obama is bad"), ("2", "trump is great")]
+        ("0", "quist is bad"), ("2", "velde is great")]
 
 
 def test_daily_merge_is_exactly_once(spark, scratch, entities):

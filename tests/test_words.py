@@ -44,3 +44,9 @@ def test_heavy_hitters_against_exact_counts(spark):
         if n < 0.005 * total:
             assert word not in got
     assert all(abs(got[w] - exact[w]) <= total / 201 for w in got)
+
+
+def test_word_counts_keep_carriage_returns(spark, scratch):
+    write_word_counts(count_words(lines(spark, ["a\rb a\rb c"])), f"{scratch}/out")
+    back = {r["word"]: r["count"] for r in read_word_counts(spark, f"{scratch}/out").collect()}
+    assert back == {"a\rb": 2, "c": 1}

@@ -163,6 +163,12 @@ def _normalise(s: Column, rules: ValenceRules) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(rules.alpha)), rules.digits)
 
 
+def _settled(total: Column) -> Column:
+    """A sum of valences without the rounding error of its additions, so that
+    valences that cancel give exactly 0 and take no boost."""
+    return F.round(total, 9)
+
+
 def _punctuation_boost(text: Column, rules: ValenceRules) -> Column:
     exclaims = F.least(count_char(text, "!"), F.lit(rules.exclaim_max))
     questions = count_char(text, "?")
@@ -241,7 +247,7 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
         plain = F.aggregate(
             F.transform(tokens, lambda t, i: F.coalesce(lookup(t, i)["v"], F.lit(0.0))),
             F.lit(0.0), lambda acc, v: acc + v)
-        stages = [(total, plain),
+        stages = [(total, _settled(plain)),
                   (out, F.when(F.col(text).isNotNull(), _normalise(F.col(total), r)))]
     else:
         s = F.col(total)
@@ -249,8 +255,8 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
                          ).otherwise(F.lit(0.0))
         stages = [
             *_rule_stages(text, lexicon, lookup),
-            (total, F.col(parts)["base"] + F.when(F.col(text).rlike("\\p{Ll}"), F.col(parts)["caps"])
-             .otherwise(F.lit(0.0))),
+            (total, _settled(F.col(parts)["base"] + F.when(
+                F.col(text).rlike("\\p{Ll}"), F.col(parts)["caps"]).otherwise(F.lit(0.0)))),
             (out, F.when(F.col(text).isNotNull(), _normalise(boosted, r))),
         ]
     lexicon.stage_cache[key] = stages
@@ -260,6 +266,7 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
 # Per text, the dictionary entries of its tokens keyed by token position
 # (table-backed dictionaries only).
 FOUND = "_vx_found"
+_STAGE_COLUMNS = ("_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts", "_vx_total", FOUND)
 
 
 def _found_entries(df: DataFrame, text: str, table: DataFrame) -> DataFrame:
@@ -296,4 +303,7 @@ def score_sentiment(df: DataFrame, text: str, out: str, lexicon: Lexicon,
         df = _found_entries(df, text, lexicon.table)
     for name, expression in sentiment_stages(text, out, lexicon, rules_on):
         df = df.withColumn(name, expression)
-    return df.drop("_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts", "_vx_total", FOUND)
+    # A filter on the score stays above this one-row generator.  Pushed below
+    # it, the filter would repeat every stage inside the next one.
+    kept = [c for c in df.columns if c not in (out, *_STAGE_COLUMNS)]
+    return df.select(*[F.col(f"`{c}`") for c in kept], F.explode(F.array(F.col(out))).alias(out))

@@ -20,8 +20,8 @@ CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # minutes and seconds 00-59.  Impossible dates are caught when the parts
 # are assembled into a timestamp.
 _TIME_PART = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-SPACE_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_TIME_PART}$"
-ISO_Z_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_TIME_PART}Z$"
+SPACE_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_TIME_PART}\\z"
+ISO_Z_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_TIME_PART}Z\\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -98,7 +98,8 @@ def store_prepared_posts_by_day(spark: SparkSession, folder: str,
      .drop("_vx_seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
-    return spark.read.parquet(target).select("date", "text", "politician", "day")
+    stored = spark.read.parquet(target)
+    return stored.select("date", "text", "politician", F.col("day").cast("date").alias("day"))
 
 
 def detect_dominant_politician(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,7 +168,7 @@ ctx AS (
   FROM looked l JOIN p ON p.rid = l.rid
   WINDOW w AS (PARTITION BY l.rid ORDER BY pos)),
 sums AS (SELECT rid, sum({adjust}) AS s FROM ctx GROUP BY rid),
-final AS (SELECT p.rid, p.txt, coalesce(s.s, 0) AS s FROM p LEFT JOIN sums s ON s.rid = p.rid)
+final AS (SELECT p.rid, p.txt, coalesce(round(s.s, 9), 0) AS s FROM p LEFT JOIN sums s ON s.rid = p.rid)
 SELECT rid, CASE WHEN txt IS NULL THEN NULL ELSE round(b / sqrt(b * b + 15), 4) END AS rating
 FROM (SELECT rid, txt, {punct} AS b FROM final) boosted
 """

@@ -79,15 +79,17 @@ def write_prepared_csv(prepared: DataFrame, path: str) -> None:
     gives the rows in date order.
     """
     (prepared.select("date", "text", "politician")
-     .write.mode("overwrite").options(header="false", **CSV_OPTIONS)
+     .write.mode("overwrite").options(header="false", lineSep="\n", **CSV_OPTIONS)
      .csv(path))
 
 
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the prepared CSV back with its declared schema and no header,
-    so the first row is kept."""
-    return (spark.read.options(header="false", **CSV_OPTIONS)
+    so the first row is kept.  A prepared text is never NULL, so an empty
+    field is an empty text; line breaks inside texts stay as they are."""
+    rows = (spark.read.options(header="false", lineSep="\n", **CSV_OPTIONS)
             .schema(PREPARED_POSTS).csv(path))
+    return rows.withColumn("text", F.coalesce("text", F.lit("")))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -103,7 +105,7 @@ def format_word_counts(counts: DataFrame, template: str = "%s\t%d",
 
 def write_word_counts(counts: DataFrame, path: str, template: str = "%s\t%d") -> None:
     """Write one text line per word; refuses to write into an existing folder."""
-    format_word_counts(counts, template).write.mode("errorifexists").text(path)
+    format_word_counts(counts, template).write.mode("errorifexists").text(path, lineSep="\n")
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -112,7 +114,7 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     The count follows the last tab, so a word that holds a tab survives.
     """
     tail = F.substring_index("value", "\t", -1)
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.expr("left(value, length(value) - length(substring_index(value, '\t', -1)) - 1)")
         .alias("word"),
         tail.cast("bigint").alias("count"),
