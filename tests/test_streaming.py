@@ -1,6 +1,10 @@
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voxtally.operators.reports import latest_mean, mean_by_period
 from voxtally.schemas import FACTS, MESSAGES
@@ -128,6 +132,56 @@ def test_upsert_batch_is_idempotent_and_partial(spark, scratch):
     assert got["k39"] == "new" and len(got) == 40
 
 
+def keyed(spark, keys, offset=0):
+    """Made-up facts of one message per key."""
+    stamp = dt.datetime(2025, 8, 1)
+    return spark.createDataFrame(
+        [(str(k), stamp, 0, offset + i, f"t{offset + i}", "nan", i, 0.5, None, False) for i, k in enumerate(keys)],
+        StructType(ingest.KEYED_FACTS.fields[:-1]))
+
+
+def test_interrupted_upsert_is_completed(spark, scratch, monkeypatch):
+    rows, staging = f"{scratch}/t/rows", f"{scratch}/t/staging"
+    ids = [i << ingest.RANGE_BITS for i in range(6)]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def stored():
+        return {r["post_key"]: r["tweet"] for r in ingest.read_upserted(spark, f"{scratch}/t").collect()}
+
+    # The first batch stops after merging, before any bucket is written.
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_replace_buckets", stop)
+        with pytest.raises(RuntimeError):
+            ingest.upsert_batch(keyed(spark, ids), rows, f"{staging}/batch=0")
+    ingest.finish_interrupted(spark, rows, staging)
+    ingest.upsert_batch(keyed(spark, ids), rows, f"{staging}/batch=0")
+    assert stored() == {str(k): f"t{i}" for i, k in enumerate(ids)}
+
+    # The second stops when one bucket is gone and its new rows have not come.
+    def lose_a_bucket(*_):
+        os.rename(f"{rows}/key_bucket=3", f"{scratch}/lost")
+        stop()
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_replace_buckets", lose_a_bucket)
+        with pytest.raises(RuntimeError):
+            ingest.upsert_batch(keyed(spark, ids[2:5], 10), rows, f"{staging}/batch=1")
+    assert len(stored()) == 5
+    ingest.finish_interrupted(spark, rows, staging)
+    ingest.upsert_batch(keyed(spark, ids[2:5], 10), rows, f"{staging}/batch=1")
+    assert stored() == {str(k): f"t{8 + i}" if 2 <= i < 5 else f"t{i}" for i, k in enumerate(ids)}
+
+
+def test_states_keep_two_versions(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/state")
+    for batch in (0, 1, 2, 3, 3):
+        table.replace(spark.range(batch), batch)
+    assert table.versions() == [2, 3]
+    assert table.read_latest().count() == 3
+    assert table.read_latest(before=3).count() == 2
+
+
 def test_dashboard_refresh_reads_the_whole_table(spark, scratch, entities):
     from voxtally.operators.reports import dashboard_panels
     from voxtally.streaming.dashboard import start_dashboard_refresh

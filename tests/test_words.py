@@ -50,3 +50,10 @@ def test_word_counts_keep_carriage_returns(spark, scratch):
     write_word_counts(count_words(lines(spark, ["a\rb a\rb c"])), f"{scratch}/out")
     back = {r["word"]: r["count"] for r in read_word_counts(spark, f"{scratch}/out").collect()}
     assert back == {"a\rb": 2, "c": 1}
+
+
+def test_words_of_a_text_file(spark, scratch):
+    from voxtally.plans.text import count_words as count_file
+    lines(spark, ["b a b", "", "a b"]).coalesce(1).write.text(f"{scratch}/in")
+    back = {r["word"]: r["count"] for r in count_file(spark, scratch, f"{scratch}/out", f"{scratch}/in").collect()}
+    assert back == {"a": 2, "b": 3, "": 1}

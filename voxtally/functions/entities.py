@@ -8,6 +8,8 @@ Occurrences of an alias are counted without overlap.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,9 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.bounded import collect_bounded
+from voxtally.functions.sentiment import BUCKET_KEYS, sql_string
 from voxtally.functions.text import ascii_lower
 
-MAX_ENTITIES = 256
+MAX_ENTITIES = 200_000
+# Up to this many candidates a text is searched for each alias; for larger
+# sets its substrings are looked up among the aliases, so the work per text
+# does not grow with the number of candidates.
+FEW_ENTITIES = 64
 
 
 @dataclass(frozen=True)
@@ -75,13 +82,86 @@ def _per_entity(text: Column, entities: EntitySet) -> list[tuple[Entity, Column,
     return out
 
 
+_OWNERS = "array<struct<entity_order:int,politician:string>>"
+
+
+@lru_cache(maxsize=8)
+def _owner_lookup(entities: EntitySet) -> Callable[[Column], Column]:
+    """A function from an alias to the candidates that it names, NULL when
+    it names none.  Aliases are spread over small map literals by hash."""
+    owners: dict[str, list[str]] = {}
+    for ent in entities.entities:
+        name = "CAST(NULL AS STRING)" if ent.name is None else sql_string(ent.name)
+        for alias in ent.aliases:
+            owners.setdefault(alias, []).append(
+                f"named_struct('entity_order', {ent.order}, 'politician', {name})")
+    n = max(1, len(owners) // BUCKET_KEYS)
+    buckets: list[list[str]] = [[] for _ in range(n)]
+    for alias, found in owners.items():
+        buckets[zlib.crc32(alias.encode()) % n] += [sql_string(alias), f"array({', '.join(found)})"]
+    maps = F.array(*[F.expr(f"CAST(map({', '.join(b)}) AS map<string,{_OWNERS}>)") for b in buckets])
+    return lambda alias: F.try_element_at(
+        F.get(maps, F.pmod(F.crc32(alias.cast("binary")), F.lit(n)).cast("int")), alias)
+
+
+def _looked_up_mentions(text: Column, entities: EntitySet) -> Column:
+    """``mention_array`` for large sets: every substring as long as some
+    alias is looked up, and the places found are counted per candidate.  The
+    candidates are in tie-break order."""
+    owners_of = _owner_lookup(entities)
+    lengths = sorted({len(a) for e in entities.entities for a in e.aliases})
+
+    def places(lowered: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.length(lowered) - length, F.lit(0)))
+        pieces = F.transform(starts, lambda i: F.struct(
+            i.alias("at"), F.substring(lowered, i + 1, F.lit(length)).alias("alias")))
+        return F.filter(pieces, lambda p: (F.length(p["alias"]) == length) & owners_of(p["alias"]).isNotNull())
+
+    def count(found: Column, alias: Column) -> Column:
+        start = F.struct(F.lit(0).alias("n"), F.lit(-1).alias("first"), F.lit(0).alias("free"))
+        return F.aggregate(F.filter(found, lambda p: p["alias"] == alias), start, lambda acc, p: F.when(
+            p["at"] >= acc["free"],
+            F.struct((acc["n"] + 1).alias("n"),
+                     F.when(acc["first"] < 0, p["at"]).otherwise(acc["first"]).alias("first"),
+                     (p["at"] + F.length(alias)).alias("free"))).otherwise(acc))
+
+    def by_owner(found: Column) -> Column:
+        aliases = F.array_distinct(F.transform(found, lambda p: p["alias"]))
+        counted = F.transform(aliases, lambda a: F.struct(owners_of(a).alias("owners"), count(found, a).alias("c")))
+        return F.flatten(F.transform(counted, lambda a: F.transform(a["owners"], lambda o: F.struct(
+            o.alias("owner"), a["c"]["n"].alias("n"), a["c"]["first"].alias("first")))))
+
+    def summed(parts: Column) -> Column:
+        def mention(owner: Column) -> Column:
+            own = F.filter(parts, lambda p: p["owner"] == owner)
+            return F.struct(
+                owner["politician"].alias("politician"), owner["entity_order"].alias("entity_order"),
+                F.aggregate(own, F.lit(0), lambda n, p: n + p["n"]).alias("mentions"),
+                F.array_min(F.transform(own, lambda p: p["first"])).alias("first_offset"))
+        return F.transform(F.array_sort(F.array_distinct(F.transform(parts, lambda p: p["owner"]))), mention)
+
+    # Each step is bound once by a one-element array, so that no lambda
+    # evaluates the step before it again.
+    once = F.array(ascii_lower(F.coalesce(text, F.lit(""))))
+    once = F.transform(once, lambda t: F.flatten(F.array(*[places(t, n) for n in lengths])))
+    once = F.transform(once, by_owner)
+    return F.get(F.transform(once, summed), F.lit(0))
+
+
+def _is_large(entities: EntitySet) -> bool:
+    return len(entities.entities) > FEW_ENTITIES and any(e.aliases for e in entities.entities)
+
+
 MENTION_TYPE = "array<struct<politician:string,entity_order:int,mentions:int,first_offset:int>>"
 
 
 def mention_structs(text: Column, entities: EntitySet) -> Column:
     """One ``STRUCT<politician, entity_order, mentions, first_offset>`` per
-    entity, mentioned or not (``mentions`` 0).  ``first_offset`` is the
-    0-based code-point offset of the earliest occurrence of any alias."""
+    mentioned entity; others are left out or have ``mentions`` 0.
+    ``first_offset`` is the 0-based code-point offset of the earliest
+    occurrence of any alias."""
+    if _is_large(entities):
+        return _looked_up_mentions(text, entities)
     items = [F.struct(F.lit(e.name).alias("politician"), F.lit(e.order).alias("entity_order"),
                       count.alias("mentions"), first.alias("first_offset"))
              for e, count, first in _per_entity(text, entities)]
@@ -112,6 +192,10 @@ def dominant_entity(text: Column, entities: EntitySet) -> Column:
     An unmentioned entity ranks after every mentioned one, so the least
     ranking struct is the winner whenever any entity is mentioned.
     """
+    if _is_large(entities):
+        order = F.transform(_looked_up_mentions(text, entities), lambda m: F.struct(
+            (-m["mentions"]).alias("neg_mentions"), m["first_offset"], m["entity_order"], m["politician"]))
+        return F.array_min(order)["politician"]
     parts = _per_entity(text, entities)
     if not parts:
         return F.lit(None).cast("string")

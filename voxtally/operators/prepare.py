@@ -3,7 +3,7 @@ ordering, profiling, de-duplication and validation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions.text import strip_commas, strip_separators
@@ -65,11 +65,13 @@ def prepare_posts(raw: DataFrame, codes: CodeBook, ordered: bool = True) -> Data
 
 def profile_prepared(prepared: DataFrame) -> DataFrame:
     """One row: ``n_rows`` and the first and last non-NULL ``date``."""
-    return prepared.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-    )
+    return prepared.agg(*profile_columns())
+
+
+def profile_columns() -> list[Column]:
+    """The aggregates of ``profile_prepared``, also usable while writing."""
+    return [F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"),
+            F.max("date").alias("last_date")]
 
 
 def clean_post_text(raw: DataFrame) -> DataFrame:
@@ -111,33 +113,37 @@ def deduplicate_raw_posts(raw: DataFrame) -> DataFrame:
     tweet_text, lang`` (each ascending, NULL last).
 
     A single ``min`` over an ordering struct per id: the aggregate is
-    partial, so copies collapse map-side before the shuffle.
+    partial, so copies collapse map-side before the shuffle.  The row is
+    rebuilt from the struct, so every column is shuffled once.
     """
-    key_parts = [F.col("retweet_count").isNull(), -F.col("retweet_count").cast("long")]
+    retweets = F.col("retweet_count")
+    parts = [retweets.isNull().alias("no_retweets"), (-retweets.cast("long")).alias("fewer_retweets")]
     for name in RAW_TIEBREAK:
-        key_parts += [F.col(name).isNull(), F.col(name)]
-    keyed = raw.select("tweet_id", F.struct(
-        F.struct(*[p.alias(f"k{i}") for i, p in enumerate(key_parts)]).alias("key"),
-        F.struct(*[c for c in raw.columns if c != "tweet_id"]).alias("row")).alias("pick"))
-    best = keyed.groupBy("tweet_id").agg(F.min("pick").alias("pick"))
-    return best.select("tweet_id", "pick.row.*").select(*raw.columns)
+        parts += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
+    parts += [c for c in raw.columns if c not in ("tweet_id", "retweet_count", *RAW_TIEBREAK)]
+    best = raw.groupBy("tweet_id").agg(F.min(F.struct(*parts)).alias("pick"))
+    kind = raw.schema["retweet_count"].dataType
+    return best.select(*[
+        F.col(c) if c == "tweet_id" else
+        (-F.col("pick.fewer_retweets")).cast(kind).alias(c) if c == "retweet_count" else
+        F.col(f"pick.{c}") for c in raw.columns])
 
 
 def validate_raw_posts(raw: DataFrame, codes: CodeBook) -> DataFrame:
     """``tweet_id, reason``: one row per raw row and problem among
     ``missing_text``, ``bad_time``, ``unknown_code`` and ``repeated_id``.
 
-    Repeated ids are found with a partial count per id and joined back;
-    adaptive execution splits a hot id instead of sending it to one task.
+    Texts and times are judged where they are read; only ids and reasons
+    are shuffled.  Repeated ids are found with a partial count per id and
+    joined back; adaptive execution splits a hot id instead of sending it to
+    one task.
     """
     repeated = (raw.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("tweet_id", F.lit(True).alias("_repeated")))
-    flagged = codes.with_name(raw.join(repeated, "tweet_id", "left"), "candidate_id", "_vx_name")
-    reasons = F.array(
-        F.when(~has_text(), F.lit("missing_text")),
-        F.when(parse_post_time("created_at").isNull(), F.lit("bad_time")),
-        F.when(F.col("_vx_name").isNull(), F.lit("unknown_code")),
-        F.when(F.col("_repeated"), F.lit("repeated_id")),
-    )
-    return flagged.select(
-        "tweet_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
+                .where(F.col("_n") > 1).select("tweet_id", F.lit("repeated_id").alias("_repeated")))
+    judged = codes.with_name(raw, "candidate_id", "_vx_name").select(
+        "tweet_id",
+        F.when(~has_text(), F.lit("missing_text")).alias("_text"),
+        F.when(parse_post_time("created_at").isNull(), F.lit("bad_time")).alias("_time"),
+        F.when(F.col("_vx_name").isNull(), F.lit("unknown_code")).alias("_code"))
+    return judged.join(repeated, "tweet_id", "left").select(
+        "tweet_id", F.explode(F.array_compact(F.array("_text", "_time", "_code", "_repeated"))).alias("reason"))

@@ -30,7 +30,11 @@ def validate_facts(facts: DataFrame, entities: EntitySet) -> DataFrame:
 
 def recheck_attribution(facts: DataFrame, entities: EntitySet) -> DataFrame:
     """``tweet, politician, detected`` for fact rows whose stored candidate
-    differs from a fresh attribution of the text (NULL equals only NULL)."""
-    checked = spread_for_cpu(facts).select("tweet", "politician",
-                           dominant_entity(F.col("tweet"), entities).alias("detected"))
-    return checked.where(~F.col("politician").eqNullSafe(F.col("detected")))
+    differs from a fresh attribution of the text (NULL equals only NULL).
+
+    Each row gives a list of at most one difference, so the attribution runs
+    once, after the rows are spread, and no filter repeats it in the scan."""
+    difference = F.array(F.struct("tweet", "politician",
+                                  dominant_entity(F.col("tweet"), entities).alias("detected")))
+    return spread_for_cpu(facts.select("tweet", "politician")).select(F.inline(
+        F.filter(difference, lambda d: ~d["politician"].eqNullSafe(d["detected"]))))

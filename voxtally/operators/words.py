@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,39 +39,27 @@ def top_tokens_by_politician(facts: DataFrame, entities: EntitySet, k: int = 20)
     return ranked.select("politician", "rank", "token", "count")
 
 
-# Misra-Gries heavy hitters.  With ``capacity`` counters a count is under
-# by at most N / (capacity + 1); per-partition summaries add up to a summary
-# of the whole text with the same bound.
+# An estimated count is off by at most N / (capacity + 1), N being the number
+# of words.
 HEAVY_HITTER_CAPACITY = 2_000
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            words = batch[column].str.split(" ", regex=False).explode()
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(object),
-                            "count": summary.to_numpy(dtype="int64")})
-    return summarise
-
-
 def approx_top_words(lines: DataFrame, column: str = "value", report_share: float = 0.0075,
                      capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
     """``word, est_count`` for the frequent single-space words of a text.
 
-    Each task keeps at most ``capacity`` counters (Misra-Gries), so memory
-    does not grow with the vocabulary; the per-task summaries are summed by
-    word.  An estimate is low by at most N / (capacity + 1), N being the
-    number of words.  Words whose estimate reaches ``report_share`` of N are
-    reported, so with the default capacity every word of share 1% or more
-    appears, no word under 0.5% does, and every estimate is within 0.1% of N.
+    A frequent-items sketch of bounded size counts the words in one pass, so
+    memory does not grow with the vocabulary.  Words whose estimate reaches
+    ``report_share`` of all N words are reported, so with the default
+    capacity every word of share 1% or more appears, no word under 0.5%
+    does, and every estimate is within 0.1% of N.
     """
-    total = lines.agg(F.sum(F.size(split_spaces(column))).alias("n")).first()["n"] or 0
-    summaries = lines.select(column).mapInPandas(
-        _misra_gries(column, capacity), "word string, count bigint")
-    estimates = summaries.groupBy("word").agg(F.sum("count").alias("est_count"))
-    return estimates.where(F.col("est_count") >= F.lit(report_share * total))
+    # The sketch's error is 3.5 / (its table size), and a table holds at least
+    # 4/3 of the tracked items; no more than 2 / report_share words can pass.
+    tracked = 3 * (capacity + 1)
+    most = min(tracked, math.ceil(2 / report_share))
+    found = tokenize_lines(lines, column).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.inline("top"))
+            .where(F.col("count") >= F.lit(report_share) * F.col("n"))
+            .select(F.col("item").alias("word"), F.col("count").alias("est_count")))

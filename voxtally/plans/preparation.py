@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.functions.sentiment import score_sentiment
@@ -12,7 +13,7 @@ from voxtally.operators import enrich, learning, prepare, scorers, sketches
 from voxtally.operators.parallel import spread_for_cpu
 from voxtally.plans.inputs import Inputs
 from voxtally.session import scratch_path
-from voxtally.sources.files import read_prepared_csv, write_prepared_csv
+from voxtally.sources.files import read_prepared_csv, read_raw_csv, write_prepared_csv
 
 log = logging.getLogger(__name__)
 
@@ -64,19 +65,20 @@ def validate_raw_posts(spark: SparkSession, folder: str, output: str | None = No
     return spark.read.parquet(target)
 
 
-def prepare_raw_posts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def prepare_raw_posts(spark: SparkSession, folder: str, output: str | None = None,
+                      export: str | Sequence[str] | None = None) -> DataFrame:
     """Clean the raw export, write it as a headerless CSV data set in date
     order (overwriting ``output``), log its profile, and return the rows
-    read back from the file in date order."""
+    read back from the file in date order.  ``export`` names headed CSV files
+    to prepare instead of the ``raw_posts`` table."""
     t = Inputs(spark, folder)
     target = output or scratch_path(spark, "prepared_csv")
-    prepared = prepare.prepare_posts(t.raw_posts, t.codes)
+    raw = read_raw_csv(spark, export) if export else t.raw_posts
+    profile = Observation()
+    prepared = prepare.prepare_posts(raw, t.codes).observe(profile, *prepare.profile_columns())
     write_prepared_csv(prepared, target)
-    stored = read_prepared_csv(spark, target)
-    profile = prepare.profile_prepared(stored).first()
-    log.info("prepared %s posts from %s to %s", profile["n_rows"],
-             profile["first_date"], profile["last_date"])
-    return prepare.sort_by_time(stored)
+    log.info("prepared %(n_rows)s posts from %(first_date)s to %(last_date)s", profile.get)
+    return prepare.sort_by_time(read_prepared_csv(spark, target))
 
 
 def store_prepared_posts_by_day(spark: SparkSession, folder: str,

@@ -45,18 +45,24 @@ CSV_OPTIONS = {
 }
 
 
+#: A CSV file with line breaks inside fields is read by one task, so none
+#: may grow with the data.
+RECORDS_PER_FILE = 1_000_000
+
+
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str],
                  columns: Sequence[str] | None = None,
-                 na_values: Sequence[str] = ()) -> DataFrame:
+                 na_values: Sequence[str] = (), line_sep: str = "\n") -> DataFrame:
     """Read a headed raw export, one or many files, as one table.
 
     Every file is read with the declared raw schema; repeated rows are kept.
     An empty field reads as NULL.  Words listed in ``na_values`` (for
     example ``NA``) also become NULL in the text column; by default no word
-    does.  A multi-line CSV file cannot be split, so the result is
+    does.  Rows end with ``line_sep``; line breaks inside texts stay as they
+    are.  A multi-line CSV file cannot be split, so the result is
     repartitioned by the caller when a file is large.
     """
-    reader = spark.read.options(header="true", **CSV_OPTIONS).schema(RAW_POSTS)
+    reader = spark.read.options(header="true", lineSep=line_sep, **CSV_OPTIONS).schema(RAW_POSTS)
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     if na_values:
         df = df.withColumn(
@@ -68,7 +74,7 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str],
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
     """Write rows as a headed CSV export in the raw dialect."""
-    df.write.mode("overwrite").options(header="true", **CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(header="true", lineSep="\n", **CSV_OPTIONS).csv(path)
 
 
 def write_prepared_csv(prepared: DataFrame, path: str) -> None:
@@ -80,6 +86,7 @@ def write_prepared_csv(prepared: DataFrame, path: str) -> None:
     """
     (prepared.select("date", "text", "politician")
      .write.mode("overwrite").options(header="false", lineSep="\n", **CSV_OPTIONS)
+     .option("maxRecordsPerFile", RECORDS_PER_FILE)
      .csv(path))
 
 

@@ -62,7 +62,7 @@ def start_snapshots(result: DataFrame, output: str, checkpoint: str,
     table = VersionedTable(result.sparkSession, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        table.replace(batch, batch_id)
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint)

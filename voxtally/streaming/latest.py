@@ -35,8 +35,8 @@ def start_latest_n(facts: DataFrame, entities: EntitySet, state: str, checkpoint
     versions = VersionedTable(facts.sparkSession, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        versions.write(merge_latest(versions.read_latest(before=batch_id), batch, entities, n),
-                       batch_id)
+        versions.replace(
+            merge_latest(versions.read_latest(before=batch_id), batch, entities, n), batch_id)
 
     writer = (facts.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint)
