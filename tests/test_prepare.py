@@ -99,3 +99,14 @@ def test_prepared_csv_keeps_empty_texts_and_carriage_returns(spark, scratch):
     write_prepared_csv(prepared, f"{scratch}/prepared")
     again = read_prepared_csv(spark, f"{scratch}/prepared").orderBy("date").collect()
     assert [r["text"] for r in again] == [t.replace(",", "") for t in texts]
+
+
+def test_csv_exports_prepare_like_the_table(spark, data_dir, scratch):
+    from voxtally.plans.inputs import Inputs
+    from voxtally.plans.preparation import prepare_raw_posts
+    folder = f"{data_dir}/sf0.001"
+    write_raw_csv(Inputs(spark, folder).raw_posts.repartition(3), f"{scratch}/export")
+    table = prepare_raw_posts(spark, folder, f"{scratch}/a")
+    files = prepare_raw_posts(spark, folder, f"{scratch}/b", export=f"{scratch}/export")
+    assert table.count() > 0
+    assert table.exceptAll(files).count() == files.exceptAll(table).count() == 0
