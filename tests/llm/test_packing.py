@@ -2,6 +2,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from voxtally.llm.packing import CAPACITY, packed_documents
@@ -38,7 +39,7 @@ def test_evolution_saves_bins_that_best_fit_needs():
 
 
 def check_packing(rows, texts):
-    ids = dict(zip([i for i, _ in texts], TokenEncoder(read_definition("byte_bpe_50k.json"), 0).encode([t for _, t in texts])))
+    ids = dict(zip([i for i, _ in texts], TokenEncoder(read_definition("byte_bpe_50k.json"), 0).encode(pa.array([t for _, t in texts]))))
     sequences, documents = defaultdict(list), defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))

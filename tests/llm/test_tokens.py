@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -11,7 +12,8 @@ from voxtally.llm.token_ids import TokenEncoder, read_definition
 # Invented texts with every kind of white space and odd characters.
 ODD = [None, "", " ", "  ", "a", " a", "a ", "a  b", "a   b", "a \n b", "a\n b", "a \nb", "a\nb\n\nc d", "it's don't 'S",
        "Éa é ́x ΑΣ ΑΣ. İI", "x y   z", "  a  b", "<|endoftext|> <|startoftext|>", "日本 語 12345 1 2",
-       "a\x1cb \x1c c", "tab\tx \t y", "word " * 5000, "x" * 50000, "🙂 🙂🙂 a🙂"]
+       "a\x1cb \x1c c", "tab\tx \t y", "word " * 5000, "x" * 50000, "🙂 🙂🙂 a🙂", "a. a .a 1. 'tis. x'. ...'s a\n. b\n",
+       "ﬁn Ǆ ǅ. ß? ×. É! ÷ ŉ ŉ. a_b_ __ (a) [b]` ~c~"]
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -22,7 +24,7 @@ def test_ids_equal_those_of_whole_texts(file, data_dir):
     texts = ODD + pq.read_table(f"{data_dir}/odd/documents.parquet")["text"].to_pylist()
     ours = TokenEncoder(read_definition(file), end=7)
     for _ in range(2):
-        for text, got in zip(texts, ours.encode(texts)):
+        for text, got in zip(texts, ours.encode(pa.array(texts, pa.string()))):
             want = whole.encode(text or "", add_special_tokens=False).ids + [7]
             assert np.frombuffer(got, dtype="<u4").tolist() == want, text
 
@@ -42,7 +44,7 @@ def test_files_give_back_all_ids(spark, scratch):
     whole = TokenEncoder(read_definition("word_bpe_49k.json"), end=1)
     got = sorted(token_file_digest(spark, scratch).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == [None] + sorted([i for i, _ in rows[:-1]])
-    want = {(i, zlib.crc32(ids)): len(ids) // 4 for (i, _), ids in zip(rows, whole.encode([t for _, t in rows]))}
+    want = {(i, zlib.crc32(ids)): len(ids) // 4 for (i, _), ids in zip(rows, whole.encode(pa.array([t for _, t in rows])))}
     start = 0
     for r in got:
         assert r.start == start and want[r.doc_id, r.ids_crc32] == r.n_tokens

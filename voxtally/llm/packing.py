@@ -33,7 +33,7 @@ def _pieces(text: Column, definition: str, end: int, capacity: int) -> Column:
     @F.arrow_udf(ArrayType(piece))
     def cut(texts: pa.Array) -> pa.Array:
         out = []
-        for ids in encoder(definition, end).encode(texts.to_pylist()):
+        for ids in encoder(definition, end).encode(texts):
             n = len(ids) // 4
             first = n % capacity or capacity
             edges = [0, *range(first, n + 1, capacity)]

@@ -69,7 +69,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end: int) ->
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder(definition, end).encode(texts.to_pylist()), pa.binary())
+        return pa.array(encoder(definition, end).encode(texts), pa.binary())
 
     encoded = stored(docs.select("doc_id", encode("text").alias("ids")), "ids")
     counts = encoded.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))

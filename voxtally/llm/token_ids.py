@@ -2,9 +2,10 @@
 
 The vocabularies used here never join text across a single space, so a text's
 ids are those of its space-separated words, each taken with the space before
-it.  Words are kept with their ids between texts and most words are encoded
-only once per worker.  Where white space stands next to such a space the rule
-does not hold, and the text is encoded as a whole.
+it.  Each distinct word of some megabytes of text is looked up once, and words
+are kept with their ids between texts.  Where white space counts and stands
+next to such a space the rule does not hold, and the text is encoded as a
+whole.
 """
 
 from __future__ import annotations
@@ -13,31 +14,46 @@ import json
 import os
 import string
 from array import array
-from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Characters of text that are split into words at once.
-_AT_ONCE = 1_000_000
-#: Letters below this one, but for one, have the same lower case everywhere
-#: and no decomposed form that would have to be composed first.
-_NOT_LATIN = "\u0250"
+#: Bytes of text that are split into words at once.
+_AT_ONCE = 8_000_000
+#: Letters that stay one letter in lower case and composed form; and words that
+#: end with one of them or a digit before their punctuation, where every split
+#: pattern parts them.
+_LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_LETTERS = f"^[{_LETTER}]+$"
+_PLAIN = f"[0-9{_LETTER}][!-/:-@\\[-`{{-~]*$"
+_BODY = f"(?s)^.*[0-9{_LETTER}]"
 
 
-def _plain_definition(definition: str) -> str:
-    """The same vocabulary and merges without a normalizer and a split pattern,
-    for plain words in lower case, which those leave alone."""
-    parts = json.loads(definition)
-    parts["normalizer"] = None
-    parts["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    return json.dumps(parts)
+def _strings(values: pa.Array) -> list[str]:
+    """Much faster than ``to_pylist`` for many short strings."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _joined(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and how many of them each entry has."""
+    return np.frombuffer(b"".join(ids), dtype="<u4"), np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+
+
+def _taken(ids: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the entries in ``index``, one after another, and where each
+    of them stops."""
+    n = sizes[index]
+    stop = np.cumsum(n)
+    start = np.cumsum(sizes) - sizes
+    return ids[np.arange(stop[-1]) + np.repeat(start[index] - stop + n, n)], stop
 
 
 class TokenEncoder:
     """Encodes texts by a tokenizer's JSON definition; strings that look like
     special tokens are ordinary text.
 
-    Known words live in two generations of at most ``limit`` words each: when
+    Known words live in two generations of about ``limit`` words each: when
     the newer one is full it becomes the older one, and words that are met
     again move back, so frequent words stay and memory is bounded.
     """
@@ -46,88 +62,102 @@ class TokenEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.plain = Tokenizer.from_str(_plain_definition(definition))
-        for tokenizer in (self.tokenizer, self.plain):
-            tokenizer.encode_special_tokens = True
-        self.lower = "Lowercase" in json.dumps(json.loads(definition)["normalizer"])
-        self.marks = {"": b""}
+        self.tokenizer.encode_special_tokens = True
+        #: Whether the tokenizer drops case and white space.
+        self.loose = "Lowercase" in json.dumps(json.loads(definition)["normalizer"])
+        vocabulary = self.tokenizer.get_vocab()
+        #: Tokens that end a word, or begin one where white space counts.
+        self.edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.edge[[i for t, i in vocabulary.items() if (t.endswith("</w>") if self.loose else t[0] == "Ġ")]] = True
         self.end = np.array([end], dtype="<u4").tobytes()
         self.limit = limit
         self.words: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str], tokenizer=None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Add words with their ids, each with the space before it; words with
-        white space at an edge have none.  Most words are Latin letters with
-        marks behind them, which every split pattern parts there."""
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone.  They are encoded many at a time, as
+        the vocabulary tells where each of them begins or ends."""
+        if not words:
+            return []
+        joined = [" " + " ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype="<u4") for e in found])
+        edges = 4 * np.nonzero(self.edge[ids])[0]
+        edges = [0, *(edges + 4).tolist()] if self.loose else [*edges.tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(edges, edges[1:])]
+
+    def _look_up(self, words: pa.Array) -> list[bytes | None]:
+        """Ids of distinct words, each with the space before it.  Where white
+        space counts, words with white space at an edge have none."""
+        if len(self.words) > self.limit:
+            self.older, self.words = self.words, {}
         known, older = self.words, self.older
-        split, other = [], []
-        for w in words:
-            if w in older:
-                known[w] = older[w]
-                continue
-            letters = w.rstrip(string.punctuation)
-            if letters.isalpha() and max(letters) < _NOT_LATIN and "İ" not in letters:
-                split.append((w, letters, w[len(letters):]))
-            elif not w or w[0].isspace() or w[-1].isspace():
-                known[w] = None
-            else:
-                other.append(w)
-        new = list({letters for _, letters, _ in split if letters not in known and letters not in older})
-        space = "" if self.lower else " "
-        ids = dict(zip(new, self._encode([space + (w.lower() if self.lower else w) for w in new], self.plain)))
-        for marks in {m for _, _, m in split} - self.marks.keys():
-            if len(self.marks) > 10_000:
-                self.marks = {"": b""}
-            self.marks[marks] = self._encode([marks])[0]
-        for w, letters, marks in split:
-            found = ids.get(letters) or known.get(letters) or older[letters]
-            known[w] = found + (self.marks.get(marks) or self._encode([marks])[0]) if marks else found
-        known.update(zip(other, self._encode([" " + w for w in other])))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        letters = pc.match_substring_regex(words, _LETTERS)
+        simple, other = _strings(words.filter(letters)), _strings(words.filter(pc.invert(letters)))
+        for names, encode in ((simple, self._encode_letters), (other, self._encode_others)):
+            new = []
+            for w in names:
+                if w not in known:
+                    if w in older:
+                        known[w] = older[w]
+                    else:
+                        new.append(w)
+            known.update(zip(new, encode(new)))
+        return list(map(known.__getitem__, _strings(words)))
+
+    def _encode_others(self, words: list[str]) -> list[bytes | None]:
+        if self.loose:
+            return self._encode(words)
+        return [None if not w or w[0].isspace() or w[-1].isspace() else ids
+                for w, ids in zip(words, self._encode([" " + w for w in words]))]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text and the end id, as little-endian 32-bit integers.
         A null text counts as empty."""
-        out: list[bytes] = []
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text or "")
-            if size > _AT_ONCE or i == len(texts) - 1:
-                out += self._encode_some(texts[start:i + 1])
-                start, size = i + 1, 0
-        return out
-
-    def _prepared(self, text: str) -> str:
-        """Where the tokenizer drops case and white space, drop line ends and
-        the case of Latin texts first, which leaves fewer distinct words."""
-        if self.lower:
-            text = text.replace("\n", " ")
-            if max(text) < _NOT_LATIN and "İ" not in text:
-                text = text.lower()
-        return text
-
-    def _encode_some(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.words) > self.limit:
-            self.older, self.words = self.words, {}
-        split = [self._prepared(text).split(" ") if text else [""] for text in texts]
-        known = self.words
-        self._learn(list(set().union(*split).difference(known)))
-        # Only where spaces count does a text's first word differ from the others.
-        heads = repeat(b"") if self.lower else self._encode([words[0] for words in split])
-        skipped = 0 if self.lower else 1
-        out = []
-        for text, head, words in zip(texts, heads, split):
-            try:
-                if skipped and words[0][-1:].isspace():
-                    raise TypeError
-                out.append(head + b"".join(map(known.__getitem__, words[skipped:])) + self.end)
-            except TypeError:  # a word with white space at its edge has no ids of its own
-                out.append(self._encode([text or ""])[0] + self.end)
-        return out
+        texts = pc.fill_null(texts, "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // _AT_ONCE
+        edges = [0, *(np.nonzero(np.diff(part))[0] + 1).tolist(), len(texts)] if len(texts) else []
+        return [ids for a, b in zip(edges, edges[1:]) for ids in self._encode_some(texts[a:b])]
+
+    def _encode_some(self, texts: pa.Array) -> list[bytes]:
+        if self.loose:  # leaves fewer distinct words
+            texts = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        words, index = coded.dictionary, coded.indices.to_numpy()
+        # A word is its body and the punctuation behind it.
+        plain = pc.match_substring_regex(words, _PLAIN)
+        bodies = pc.if_else(plain, pc.ascii_rtrim(words, characters=string.punctuation), words).dictionary_encode()
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, _BODY, ""), "").dictionary_encode()
+        ids = self._look_up(bodies.dictionary)
+        odd = np.fromiter((i is None for i in ids), dtype=bool, count=len(ids))[bodies.indices.to_numpy()]
+        parts = np.stack([bodies.indices.to_numpy(), marks.indices.to_numpy() + len(ids)], axis=1)
+        ids, sizes = _joined([i or b"" for i in ids] + self._encode(_strings(marks.dictionary)))
+        ids, stop = _taken(ids, sizes, parts.ravel())
+        sizes = np.diff(stop[1::2], prepend=0)
+
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        whole: dict[int, bytes] = {}
+        if not self.loose:
+            # A text's first word has no space before it.
+            first = np.append(0, ends[:-1])
+            heads = _strings(words.take(pa.array(index[first])))
+            index = index.copy()
+            index[first] = np.arange(len(heads)) + len(words)
+            odd = np.append(odd, [h[-1:].isspace() for h in heads])
+            more, more_sizes = _joined(self._encode(heads))
+            ids, sizes = np.append(ids, more), np.append(sizes, more_sizes)
+            places = np.nonzero(np.logical_or.reduceat(odd[index], first))[0]
+            whole = dict(zip(places.tolist(), self._encode(_strings(texts.take(pa.array(places))))))
+        ids, stop = _taken(ids, sizes, index)
+        edges = [0, *stop[ends - 1].tolist()]
+        return [(whole[i] if i in whole else ids[a:b].tobytes()) + self.end
+                for i, (a, b) in enumerate(zip(edges, edges[1:]))]
 
 
 _ENCODERS: dict[tuple[int, int], TokenEncoder] = {}
