@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from voxtally.llm.token_files import pack_ranks, token_file_digest, unpack_ranks
+from voxtally.llm.token_files import pack_ranks, read_token_files, token_file_digest, unpack_ranks, write_token_files
 from voxtally.llm.token_ids import TokenEncoder, read_definition
 
 # Invented texts with every kind of white space and odd characters.
@@ -54,3 +54,13 @@ def test_files_give_back_all_ids(spark, scratch):
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
     assert token_file_digest(spark, scratch).count() == 0
+
+
+def test_an_id_of_most_rows_is_spread_over_files_in_order(spark, scratch):
+    rows = [(7 if i % 3 else i, f"text {i}") for i in range(300)] + [(None, "none")] * 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    write_token_files(docs, scratch + "/files", read_definition("word_bpe_49k.json"), end=1)
+    found = read_token_files(spark, scratch + "/files").orderBy("part", "place").collect()
+    ids = [-1 if r.doc_id is None else r.doc_id for r in found]
+    assert ids == sorted(-1 if i is None else i for i, _ in rows)
+    assert len({r.part for r in found if r.doc_id == 7}) > 1

@@ -19,12 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from voxtally.llm.storage import stored
 from voxtally.llm.token_ids import encoder, read_definition
 from voxtally.session import scratch_path
 
+#: Stands for a missing id, which comes before all others.
+_NO_ID = -2 ** 63
 #: Bytes of the four ranks that a control byte stands for.
 _LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.uint8)
 
@@ -78,19 +80,29 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end: int) ->
     rank = np.zeros(max(ids, default=0) + 1, dtype=np.uint32)
     rank[ids] = np.arange(len(ids), dtype=np.uint32)
 
-    coded = StructType().add("n_tokens", LongType()).add("control", BinaryType()).add("data", BinaryType())
+    # Files cover ranges of ids.  An id that fills several ranges is dealt over them.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    id_or_first = F.coalesce("doc_id", F.lit(_NO_ID))
+    cuts = encoded.agg(F.percentile_approx(id_or_first, [i / n for i in range(n)])).first()[0]
+    cuts = np.array((cuts or [])[1:], dtype=np.int64)
+
+    coded = (StructType().add("file", IntegerType()).add("n_tokens", LongType())
+             .add("control", BinaryType()).add("data", BinaryType()))
 
     @F.arrow_udf(coded)
-    def code(arrays: pa.Array) -> pa.Array:
-        found = [np.frombuffer(a.as_py(), dtype="<u4") for a in arrays]
+    def code(doc_ids: pa.Array, arrays: pa.Array) -> pa.Array:
+        doc_ids = doc_ids.to_numpy(zero_copy_only=False)
+        low, high = np.searchsorted(cuts, doc_ids), np.searchsorted(cuts, doc_ids, side="right")
+        file = low + np.arange(len(doc_ids)) % (high - low + 1)
+        found = [np.frombuffer(a.as_buffer(), dtype="<u4") for a in arrays]
         packed = [pack_ranks(rank[a]) for a in found]
         return pa.StructArray.from_arrays(
-            [pa.array([len(a) for a in found], pa.int64()), pa.array([p[0] for p in packed], pa.binary()),
-             pa.array([p[1] for p in packed], pa.binary())], ["n_tokens", "control", "data"])
+            [pa.array(file, pa.int32()), pa.array([len(a) for a in found], pa.int64()),
+             pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
+            ["file", "n_tokens", "control", "data"])
 
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (encoded.select("doc_id", code("ids").alias("c"), F.monotonically_increasing_id().alias("row"))
-     .select("doc_id", "row", "c.*").repartitionByRange(n, "doc_id", "row").sortWithinPartitions("doc_id", "row")
+    (encoded.select("doc_id", code(id_or_first, "ids").alias("c")).select("doc_id", "c.*")
+     .repartitionById(n, "file").sortWithinPartitions("doc_id")
      .select("doc_id", "n_tokens", "control", "data", F.spark_partition_id().alias("part"),
              F.monotonically_increasing_id().alias("place"))
      .write.parquet(f"{path}/documents"))
