@@ -78,9 +78,10 @@ class TokenEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters alone.  They are encoded many at a time, as
-        the vocabulary tells where each of them begins or ends."""
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are parted from their neighbours wherever a single
+        space stands between them.  They are encoded many at a time, as the
+        vocabulary tells where each of them begins or ends."""
         if not words:
             return []
         joined = [" " + " ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
@@ -97,24 +98,24 @@ class TokenEncoder:
         if len(self.words) > self.limit:
             self.older, self.words = self.words, {}
         known, older = self.words, self.older
-        letters = pc.match_substring_regex(words, _LETTERS)
-        simple, other = _strings(words.filter(letters)), _strings(words.filter(pc.invert(letters)))
-        for names, encode in ((simple, self._encode_letters), (other, self._encode_others)):
-            new = []
-            for w in names:
-                if w not in known:
-                    if w in older:
-                        known[w] = older[w]
-                    else:
-                        new.append(w)
-            known.update(zip(new, encode(new)))
-        return list(map(known.__getitem__, _strings(words)))
-
-    def _encode_others(self, words: list[str]) -> list[bytes | None]:
+        names = _strings(words)
+        new = []
+        for w in [w for w in names if w not in known]:
+            if w in older:
+                known[w] = older[w]
+            else:
+                new.append(w)
         if self.loose:
-            return self._encode(words)
-        return [None if not w or w[0].isspace() or w[-1].isspace() else ids
-                for w, ids in zip(words, self._encode([" " + w for w in words]))]
+            letters = pc.match_substring_regex(pa.array(new, pa.string()), _LETTERS).to_pylist()
+            other = [w for w, plain in zip(new, letters) if not plain]
+            known.update(zip(other, self._encode(other)))
+            new = [w for w, plain in zip(new, letters) if plain]
+        else:
+            odd = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+            known.update(dict.fromkeys(odd))
+            new = [w for w in new if w not in known]
+        known.update(zip(new, self._encode_joined(new)))
+        return list(map(known.__getitem__, names))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text and the end id, as little-endian 32-bit integers.
