@@ -26,6 +26,15 @@ def test_template_and_surroundings_go(spark):
     assert len(got[24]) == 499999
 
 
+def test_text_beside_the_longest_part_stays(spark):
+    """Invented pages with a headline and a note outside the part that holds most text."""
+    inner = "<h1>Title {0}</h1><div class=content><p>" + "long text {0} " * 20 + "</p></div><p>Note {0}</p>"
+    rows = [(i, f"http://{tag}.example/{i}", f"<body><p>Welcome</p><{tag}>{inner.format(i)}</{tag}></body>")
+            for tag in ("article", "main", "div") for i in range(6)]
+    for r in extract_main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect():
+        assert r.text == "\n\n".join([f"Title {r.row.id}", (f"long text {r.row.id} " * 20).strip(), f"Note {r.row.id}"])
+
+
 def test_given_pages(spark, data_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").collect()}
     got = extract_pages(spark, f"{data_dir}/sf0.01").collect()

@@ -3,8 +3,9 @@
 Pages of one host are built from one template.  Every page's tree is aligned
 with the host's most common tree, and the texts that stand in each aligned
 node are compared over all pages of the host: nodes whose text stays the same
-are template, nodes whose text varies are slots.  The part of the tree that
-holds most of the varying text is where the host puts its articles.
+are template, nodes whose text varies are slots.  An article or main element
+that holds most of the varying text bounds the main text; without one, all
+varying text counts that is not marked as surroundings.
 
 Trees, not pages, are aligned, once per host and distinct tree.  Counts are
 pre-aggregated, so a host with a large share of all pages is spread over all
@@ -66,14 +67,16 @@ def content_nodes(shape: Shape, partner: list[int], common: Shape, varying: dict
     weight = [0 if outside[i] else varying.get(i, 0) for i in range(len(common))]
     for i in range(len(common) - 1, 0, -1):
         weight[common[i][0]] += weight[i]
-    root = 0
-    while True:
-        inner = [i for i, (parent, _) in enumerate(common) if parent == root]
+    root = at = 0
+    while not root:
+        inner = [i for i, (parent, _) in enumerate(common) if parent == at]
         best = max(inner, key=lambda i: weight[i], default=None)
         holds_blocks = best is not None and any(parent == best for parent, _ in common)
-        if best is None or not holds_blocks or not weight[best] or weight[best] < MAIN_SHARE * weight[root]:
+        if best is None or not holds_blocks or not weight[best] or weight[best] < MAIN_SHARE * weight[at]:
             break
-        root = best
+        at = best
+        if common[at][1].partition(".")[0] in ("article", "main"):
+            root = at
     inside: list[bool] = []
     for i, (parent, _) in enumerate(shape):
         inside.append(partner[i] == root or parent >= 0 and inside[parent])
