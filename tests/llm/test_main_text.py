@@ -35,6 +35,17 @@ def test_text_beside_the_longest_part_stays(spark):
         assert r.text == "\n\n".join([f"Title {r.row.id}", (f"long text {r.row.id} " * 20).strip(), f"Note {r.row.id}"])
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    """Invented pages: one article many times, alone and among others, and a page of equal lines."""
+    page = "<body><p>{0}</p><footer>Visit {1}</footer></body>"
+    rows = [(i, "http://a.example/", page.format("Copied article", i), "Copied article") for i in range(8)]
+    rows += [(i, "http://b.example/", page.format("Copied article", i), "Copied article") for i in range(60)]
+    rows += [(i, "http://b.example/", page.format(f"Article {i}", i), f"Article {i}") for i in range(3)]
+    rows += [(0, "http://c.example/", page.format("<p>".join(["Again"] * 5), 0), "\n\n".join(["Again"] * 5))]
+    for r in extract_main_text(spark.createDataFrame(rows, "id long, url string, html string, wanted string")).collect():
+        assert r.text == r.row.wanted
+
+
 def test_given_pages(spark, data_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").collect()}
     got = extract_pages(spark, f"{data_dir}/sf0.01").collect()

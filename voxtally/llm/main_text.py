@@ -15,35 +15,47 @@ tasks.
 from __future__ import annotations
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 
 from voxtally.bounded import broadcast_if_small
 from voxtally.llm.page_tree import Shape, align, read_page, read_shape, write_shape
 from voxtally.llm.storage import stored
 
-#: A text is constant when half of a host's pages, and at least this many,
-#: have it in one node; a node is template when nearly all its texts are.
+#: A text is constant when half of a host's different pages, and at least this
+#: many, have it in one node; a node is template when nearly all its texts are.
 CONSTANT_PAGES, CONSTANT_SHARE, TEMPLATE_SHARE = 4, 0.5, 0.9
 #: A child that holds this share of a node's varying text is looked into.
 MAIN_SHARE = 0.6
 MAX_BROADCAST_SHAPES = 200_000
 
 _BLOCK = StructType().add("node", IntegerType()).add("text", StringType())
-_PAGE = StructType().add("shape", StringType()).add("blocks", ArrayType(_BLOCK))
+_PAGE = StructType().add("shape", StringType()).add("content", LongType()).add("blocks", ArrayType(_BLOCK))
+
+
+def _surrounding(tree: Shape) -> list[bool]:
+    """Which nodes are marked as surroundings or lie in such nodes."""
+    out: list[bool] = []
+    for parent, kind in tree:
+        out.append(kind.startswith("!") or parent >= 0 and out[parent])
+    return out
 
 
 @F.arrow_udf(_PAGE)
 def _read(pages: pa.Array) -> pa.Array:
-    shapes, blocks = [], []
+    shapes, contents, blocks = [], [], []
     for page in pages:
         shape, found = read_page(page.as_py())
+        outside = _surrounding(shape)
+        found = [(n, t) for n, t in found if not outside[n]]
         shapes.append(write_shape(shape))
+        contents.append(xxhash.xxh3_64_intdigest("\n".join(t for _, t in found).encode("utf-8", "surrogatepass")) >> 1)
         blocks.append([{"node": n, "text": t} for n, t in found])
     return pa.StructArray.from_arrays(
-        [pa.array(shapes, pa.string()), pa.array(blocks, pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string())])))],
-        ["shape", "blocks"])
+        [pa.array(shapes, pa.string()), pa.array(contents, pa.int64()), pa.array(blocks, pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string())])))],
+        ["shape", "content", "blocks"])
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
@@ -57,13 +69,7 @@ def content_nodes(shape: Shape, partner: list[int], common: Shape, varying: dict
     ``varying`` has the length of varying text per node of the host's common
     tree, ``template`` its constant nodes.
     """
-    def around(tree: Shape) -> list[bool]:
-        out: list[bool] = []
-        for parent, kind in tree:
-            out.append(kind.startswith("!") or parent >= 0 and out[parent])
-        return out
-
-    outside = around(common)
+    outside = _surrounding(common)
     weight = [0 if outside[i] else varying.get(i, 0) for i in range(len(common))]
     for i in range(len(common) - 1, 0, -1):
         weight[common[i][0]] += weight[i]
@@ -82,7 +88,7 @@ def content_nodes(shape: Shape, partner: list[int], common: Shape, varying: dict
         inside.append(partner[i] == root or parent >= 0 and inside[parent])
     if not any(inside):
         inside = [True] * len(shape)
-    return [a and not b and partner[i] not in template for i, (a, b) in enumerate(zip(inside, around(shape)))]
+    return [a and not b and partner[i] not in template for i, (a, b) in enumerate(zip(inside, _surrounding(shape)))]
 
 
 _SLOTS = "array<struct<slot: int, length: bigint, template: boolean>>"
@@ -103,23 +109,27 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     and ``text``, its blocks joined by an empty line.
 
     A null or empty page has an empty text.  Pages without a host in their
-    address are treated as one host.  Repeated pages count each on its own.
+    address are treated as one host.  Every page has its row, but pages that
+    differ in their surroundings alone teach the template once.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url}`"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     read = stored(pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html]).alias("row"),
                                host.alias("host"), _read(F.col(f"`{html}`")).alias("p")).select("row", "host", "p.*"), "pages")
     shapes = read.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"))
-    common = shapes.groupBy("host").agg(F.max(F.struct("n", "shape")).alias("m"), F.sum("n").alias("host_pages")).select(
-        "host", F.col("m.shape").alias("common"), "host_pages")
-    aligned = stored(shapes.join(common, "host").select("host", "shape", "common", "host_pages",
-                                                        _align("shape", "common").alias("partner")), "aligned")
-    texts = (read.select("host", "shape", F.explode("blocks").alias("b"))
-             .groupBy("host", "shape", "b.node", F.xxhash64("b.text").alias("text"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("b.text")).alias("length")))
+    common = shapes.groupBy("host").agg(F.max(F.struct("n", "shape")).alias("m")).select(
+        "host", F.col("m.shape").alias("common"))
+    aligned = stored(shapes.join(common, "host").select("host", "shape", "common", _align("shape", "common").alias("partner")), "aligned")
+    digest = F.array_distinct(F.transform("blocks", lambda b: F.struct(
+        b["node"].alias("node"), F.xxhash64(b["text"]).alias("text"), F.length(b["text"]).alias("length"))))
+    different = stored(read.select("host", "shape", "content", digest.alias("blocks")).dropDuplicates(["host", "content"]), "different-pages")
+    host_pages = different.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    texts = (different.select("host", "shape", F.explode("blocks").alias("b"))
+             .groupBy("host", "shape", "b.node", "b.text").agg(F.count(F.lit(1)).alias("n"), F.sum("b.length").alias("length")))
     small = broadcast_if_small(aligned, MAX_BROADCAST_SHAPES)
     slots = (texts.join(small, ["host", "shape"])
-             .select("host", "host_pages", F.get("partner", F.col("node")).alias("slot"), "text", "n", "length")
-             .where("slot >= 0").groupBy("host", "host_pages", "slot", "text").agg(F.sum("n").alias("n"), F.sum("length").alias("length")))
+             .select("host", F.get("partner", F.col("node")).alias("slot"), "text", "n", "length")
+             .where("slot >= 0").groupBy("host", "slot", "text").agg(F.sum("n").alias("n"), F.sum("length").alias("length"))
+             .join(broadcast_if_small(host_pages, MAX_BROADCAST_SHAPES), "host"))
     constant = (F.col("n") >= CONSTANT_PAGES) & (F.col("n") >= CONSTANT_SHARE * F.col("host_pages"))
     slots = slots.groupBy("host", "slot").agg(
         F.sum("length").alias("length"),
