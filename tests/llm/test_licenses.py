@@ -48,6 +48,14 @@ def test_changed_notices(spark):
     assert got == {1: ["bsd"], 2: ["bsd"], 3: [], 4: []}
 
 
+def test_lists_of_notices(spark):
+    bsd = dict((label, text) for label, text in NOTICES)["bsd"].replace("source", "code")
+    rows = [(1, "CC BY, CC BY-SA, CC BY-NC"), (2, "CC BY-NC, CC BY-NC"), (3, "cc by, cc by"), (4, f"{bsd} redistribution and use in")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    got = {r.row.id: sorted((s.label, s.start) for s in r.spans) for r in scan_licenses(df).collect()}
+    assert got == {1: [("cc-by-nc", 5), ("cc-by-sa", 2)], 2: [("cc-by-nc", 0), ("cc-by-nc", 3)], 3: [], 4: [("bsd", 0)]}
+
+
 def test_plan_has_no_python(spark, data_dir):
     plan = license_report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)

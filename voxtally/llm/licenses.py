@@ -3,9 +3,10 @@
 Every pair of neighbouring words in a document is hashed and joined with the
 pairs of the known notices.  A match votes for a diagonal: the place in the
 document where the notice would begin.  A diagonal on which every pair of a
-notice votes is a word-for-word copy.  Votes on neighbouring diagonals belong
-to a copy with words put in or left out; such a span counts when enough of
-the notice is covered in a span of about its length.
+notice votes is a word-for-word copy.  Other votes on neighbouring diagonals
+belong to a copy with words put in or left out; such a span counts when enough
+of the notice is covered in a span of about its length.  In a longer span, as
+in a list of notices, every diagonal counts that covers enough by itself.
 
 All steps are DataFrame operations.
 """
@@ -91,17 +92,19 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, text: str =
              .groupBy("node", "row", "n_words", "notice", "label", "exact", "n_pairs",
                       (F.col("place") - 1 - F.col("at")).alias("start"))
              .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen")))
-    order = Window.partitionBy("node", "notice").orderBy("start")
-    apart = F.coalesce(F.col("start") - F.lag("start").over(order) > DRIFT, F.lit(False)) | F.coalesce("exact", F.lit(True))
-    spans = (votes.withColumn("span", F.sum(apart.cast("int")).over(order))
-             .groupBy("node", "row", "n_words", "notice", "label", "exact", "n_pairs", "span")
-             .agg(F.bit_or("seen").alias("seen"), F.min("start").alias("start"), F.max("start").alias("last")))
     covered = F.bit_count("seen") / F.col("n_pairs")
+    votes = votes.withColumn("whole", covered == 1)
+    order = Window.partitionBy("node", "notice", "whole").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(order) > DRIFT, F.lit(False)) | F.coalesce(F.col("exact") | F.col("whole"), F.lit(True))
+    spans = (votes.withColumn("span", F.sum(apart.cast("int")).over(order))
+             .groupBy("node", "row", "n_words", "notice", "label", "exact", "n_pairs", "whole", "span")
+             .agg(F.collect_list(F.when(covered >= COVERED, F.struct("label", "start", covered.alias("covered")))).alias("alone"),
+                  F.bit_or("seen").alias("seen"), F.min("start").alias("start"), F.max("start").alias("last")))
     fits = F.col("last") - F.col("start") <= F.greatest(F.col("n_pairs") / 4, F.lit(1))
     found = F.struct("label", "start", covered.alias("covered"))
     return spans.groupBy("node", "row", "n_words").agg(
         F.collect_list(F.when(F.col("exact") & (covered == 1), found)).alias("copies"),
-        F.collect_list(F.when(~F.col("exact") & (covered >= COVERED) & fits, found)).alias("spans"),
+        F.flatten(F.collect_list(F.when(~F.col("exact") & (covered >= COVERED), F.when(fits, F.array(found)).otherwise(F.col("alone"))))).alias("spans"),
     ).select(F.col("row").dropFields("_").alias("row"), "n_words", "copies", "spans")
 
 
