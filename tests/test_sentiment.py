@@ -122,3 +122,20 @@ def test_filter_on_the_score_stays_above_scoring(spark, lexicon):
     plan = positive._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Filter") < plan.index("Generate")
     assert positive.count() == sum(r["r"] > 0.1 for r in df.collect())
+
+
+@pytest.mark.parametrize("most", [100, 0], ids=["compiled", "joined"])
+def test_emoticons_are_scored_whole(spark, most):
+    from voxtally.functions.sentiment import Lexicon
+    words = Lexicon.from_tables(
+        spark.createDataFrame([(":)", 2.0), (":(", -1.8), ("<3", 2.2), (":d", 2.1), ("good", 2.0), ("a b", 1.0)],
+                              "token string, valence double"),
+        spark.createDataFrame([("not", "negator", -0.74)], "token string, kind string, weight double"),
+        max_compiled=most)
+    sums = {"see you :)": 2.0, "see you :(": -1.8, "i <3 it": 2.2, "ok :D": 2.833, "OK :D": 2.1,
+            ":)\t:)": 4.0, ":)) ;) a:) :).": 0.0, "3 d <33": 0.0, "not :) (good)": -0.74 * 2 - 0.74 * 2.0,
+            ":) but :(": 2.0 * 0.5 - 1.8 * 1.5, "a b": 0.0}
+    got = score(spark, words, list(sums))
+    assert got == pytest.approx([round(s / (s * s + 15) ** 0.5, 4) for s in sums.values()])
+    plain = score(spark, words, ["ok :D", "NOT <3"], rules_on=False)
+    assert plain == pytest.approx([round(s / (s * s + 15) ** 0.5, 4) for s in (2.1, 2.2)])

@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.bounded import TooLarge, collect_bounded
-from voxtally.functions.text import count_char, sentiment_tokens
+from voxtally.functions.text import (
+    ASCII_PUNCTUATION,
+    count_char,
+    has_bare_edge,
+    sentiment_tokens,
+    split_white_space,
+    strip_punctuation,
+)
 
 MAX_LEXICON = 200_000
 MAX_MODIFIERS = 10_000
@@ -107,19 +114,27 @@ def _dictionary_rows(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
 
 
 def _entry_table(rows: DataFrame) -> DataFrame:
-    """One ``token, entry STRUCT<v, d, n>`` row per dictionary token, for
-    dictionaries too large to compile."""
+    """One ``token, scored, entry STRUCT<v, d, n>`` row per dictionary token,
+    for dictionaries too large to compile; ``scored`` marks lexicon words."""
     def value_of(kind: Column) -> Column:
         return F.max(F.when(kind, F.col("value")))
     kind = F.col("kind")
     return (rows.where(F.col("token").isNotNull() & F.col("value").isNotNull())
             .groupBy("token")
-            .agg(F.struct(F.coalesce(value_of(kind.isNull()), F.lit(0.0)).alias("v"),
+            .agg(F.bool_or(kind.isNull()).alias("scored"),
+                 F.struct(F.coalesce(value_of(kind.isNull()), F.lit(0.0)).alias("v"),
                           F.coalesce(value_of(kind == "degree"), F.lit(0.0)).alias("d"),
                           F.coalesce(value_of(kind == "negator"), F.lit(1.0)).alias("n"))
                  .alias("entry")))
 
 
+def _is_kept_whole(token: str) -> bool:
+    """Whether a lexicon token begins or ends with ASCII punctuation and can
+    occur in a text, where white space parts tokens."""
+    return (token != "" and (token[0] in ASCII_PUNCTUATION or token[-1] in ASCII_PUNCTUATION)
+            and not set(token) & set(" \t\r\n\x0b\f"))
+
+
 @dataclass
 class Lexicon:
     """Word valences, degree words and negators, with the rule constants."""
@@ -127,7 +142,9 @@ class Lexicon:
     entries: _Lookup | None
     rules: ValenceRules = field(default_factory=ValenceRules)
     stage_cache: dict = field(default_factory=dict, repr=False, compare=False)
-    # ``token, entry`` rows when the dictionaries are too large to compile.
+    # Lexicon tokens that punctuation stripping would destroy, like ``:)``.
+    whole: tuple[str, ...] = ()
+    # ``token, scored, entry`` rows when the dictionaries are too large to compile.
     table: DataFrame | None = field(default=None, repr=False, compare=False)
 
     @classmethod
@@ -146,9 +163,12 @@ class Lexicon:
         except TooLarge:
             return cls(None, rules or ValenceRules(), table=_entry_table(rows))
         entries: dict[str, list] = {}
+        whole = set()
         for r in collected:
             if r["token"] is None or r["value"] is None:
                 continue
+            if r["kind"] is None and _is_kept_whole(r["token"]):
+                whole.add(r["token"])
             entry = entries.setdefault(r["token"], [0.0, 0.0, 1.0, r["h"]])
             if r["kind"] is None:
                 entry[0] = r["value"]
@@ -156,7 +176,8 @@ class Lexicon:
                 entry[1] = r["value"]
             elif r["kind"] == "negator":
                 entry[2] = r["value"]
-        return cls(_Lookup({k: tuple(v) for k, v in entries.items()}), rules or ValenceRules())
+        return cls(_Lookup({k: tuple(v) for k, v in entries.items()}), rules or ValenceRules(),
+                   whole=tuple(sorted(whole)))
 
 
 def _normalise(s: Column, rules: ValenceRules) -> Column:
@@ -178,15 +199,29 @@ def _punctuation_boost(text: Column, rules: ValenceRules) -> Column:
     return exclaims * F.lit(rules.exclaim_step) + question_boost
 
 
-def _rule_stages(text: str, lexicon: Lexicon, lookup) -> list[tuple[str, Column]]:
-    """Columns computing the rule-adjusted valence sum of ``text``.
+def _token_stages(text: str, lexicon: Lexicon) -> list[tuple[str, Column]]:
+    """The tokens of ``text``, and the dictionary entry of each."""
+    if lexicon.entries is not None:
+        return [("_vx_tok", sentiment_tokens(F.col(text), lexicon.whole)),
+                ("_vx_ent", F.transform(F.col("_vx_tok"), lambda t: lexicon.entries.get(F.lower(t))))]
+
+    def piece(p: Column, i: Column) -> Column:
+        whole = F.try_element_at(F.col(WHOLE), i)
+        return F.struct(F.when(whole.isNotNull(), p).otherwise(strip_punctuation(p)).alias("token"),
+                        F.coalesce(whole, F.try_element_at(F.col(FOUND), i)).alias("entry"))
+
+    pieces = F.filter(F.transform(split_white_space(text), piece), lambda p: p["token"] != "")
+    return [("_vx_pieces", pieces), ("_vx_tok", F.col("_vx_pieces.token")), ("_vx_ent", F.col("_vx_pieces.entry"))]
+
 
-    Each token's dictionary entry is looked up once into an array; each
-    token's adjusted valence then reads the entries of the tokens before it
+def _rule_stages(lexicon: Lexicon) -> list[tuple[str, Column]]:
+    """Columns computing the rule-adjusted valence sum of a text from its
+    tokens and their dictionary entries.
+
+    Each token's adjusted valence reads the entries of the tokens before it
     by index.  The per-row facts (does the text have a lower-case letter,
     where is the first contrast word) stay outside the per-token lambdas:
     the capitals boost is summed apart and added once per row.
-    ``lookup(token, index)`` gives the entry of the token at ``index``.
     """
     r = lexicon.rules
     tok, ent, contrast, parts = "_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts"
@@ -218,8 +253,6 @@ def _rule_stages(text: str, lexicon: Lexicon, lookup) -> list[tuple[str, Column]
 
     start = F.struct(zero.alias("base"), zero.alias("caps"))
     return [
-        (tok, sentiment_tokens(F.col(text))),
-        (ent, F.transform(F.col(tok), lookup)),
         (contrast, F.array_position(F.transform(F.col(tok), F.lower), F.lit(r.contrast_word))),
         (parts, F.aggregate(F.transform(F.col(tok), adjusted), start, add)),
     ]
@@ -236,25 +269,19 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
         return lexicon.stage_cache[key]
     r = lexicon.rules
     parts, total = "_vx_parts", "_vx_total"
-    tokens = sentiment_tokens(F.col(text))
-    if lexicon.entries is not None:
-        def lookup(t: Column, i: Column) -> Column:
-            return lexicon.entries.get(F.lower(t))
-    else:
-        def lookup(t: Column, i: Column) -> Column:
-            return F.try_element_at(F.col(FOUND), i)
+    tokens = _token_stages(text, lexicon)
     if not rules_on:
-        plain = F.aggregate(
-            F.transform(tokens, lambda t, i: F.coalesce(lookup(t, i)["v"], F.lit(0.0))),
-            F.lit(0.0), lambda acc, v: acc + v)
-        stages = [(total, _settled(plain)),
+        plain = F.aggregate(F.transform(F.col("_vx_ent"), lambda e: F.coalesce(e["v"], F.lit(0.0))),
+                            F.lit(0.0), lambda acc, v: acc + v)
+        stages = [*tokens, (total, _settled(plain)),
                   (out, F.when(F.col(text).isNotNull(), _normalise(F.col(total), r)))]
     else:
         s = F.col(total)
         boosted = F.when(s != 0, F.signum(s) * (F.abs(s) + _punctuation_boost(F.col(text), r))
                          ).otherwise(F.lit(0.0))
         stages = [
-            *_rule_stages(text, lexicon, lookup),
+            *tokens,
+            *_rule_stages(lexicon),
             (total, _settled(F.col(parts)["base"] + F.when(
                 F.col(text).rlike("\\p{Ll}"), F.col(parts)["caps"]).otherwise(F.lit(0.0)))),
             (out, F.when(F.col(text).isNotNull(), _normalise(boosted, r))),
@@ -263,29 +290,35 @@ def sentiment_stages(text: str, out: str, lexicon: Lexicon,
     return stages
 
 
-# Per text, the dictionary entries of its tokens keyed by token position
-# (table-backed dictionaries only).
-FOUND = "_vx_found"
-_STAGE_COLUMNS = ("_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts", "_vx_total", FOUND)
+# Per text, the dictionary entries of its pieces keyed by position: of pieces
+# that are lexicon words as they stand, and of those without the punctuation at
+# their ends (table-backed dictionaries only).
+WHOLE, FOUND = "_vx_whole", "_vx_found"
+_STAGE_COLUMNS = ("_vx_tok", "_vx_ent", "_vx_contrast", "_vx_parts", "_vx_total", "_vx_pieces", WHOLE, FOUND)
 
 
 def _found_entries(df: DataFrame, text: str, table: DataFrame) -> DataFrame:
-    """``df`` with ``FOUND MAP<INT, entry>``: for each token of ``text``
-    that is in the dictionary table, its position and entry.
+    """``df`` with ``WHOLE`` and ``FOUND``, both ``MAP<INT, entry>``: the
+    pieces of ``text`` that are in the dictionary table, by position.
 
     Scores depend on the text alone, so the work is done once per distinct
     text: a hot text that fills a third of the rows is one row after the
-    map-side de-duplication.  Tokens meet the dictionary in a shuffle join
+    map-side de-duplication.  Pieces meet the dictionary in a shuffle join
     (adaptive execution splits hot tokens), entries regroup per text, whose
     group is bounded by the text's own tokens, and the maps join back.
     """
     key = "_vx_text"
     texts = df.select(F.col(text).alias(key)).where(F.col(key).isNotNull()).distinct()
-    tokens = texts.select(key, F.posexplode(F.transform(sentiment_tokens(F.col(key)), F.lower))
-                          .alias("_vx_pos", "token"))
-    found = (tokens.join(table, "token")
-             .groupBy(key)
-             .agg(F.map_from_entries(F.collect_list(F.struct("_vx_pos", "entry"))).alias(FOUND)))
+    pieces = texts.select(key, F.posexplode(split_white_space(key)).alias("_vx_pos", "piece"))
+    forms = pieces.select(key, "_vx_pos", F.inline(F.array(
+        F.struct(F.lit(False).alias("whole"), F.lower(strip_punctuation("piece")).alias("token")),
+        F.when(has_bare_edge("piece"), F.struct(F.lit(True).alias("whole"), F.lower("piece").alias("token"))))))
+
+    def entries(whole: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(whole, F.struct("_vx_pos", "entry"))))
+
+    found = (forms.join(table, "token").where(~F.col("whole") | F.col("scored")).groupBy(key)
+             .agg(entries(F.col("whole")).alias(WHOLE), entries(~F.col("whole")).alias(FOUND)))
     return df.join(found, df[text] == found[key], "left").drop(key)
 
 

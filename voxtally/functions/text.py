@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,14 +53,36 @@ def split_spaces(c: Column | str) -> Column:
 TOKEN_PATTERN = "[^\\s\\p{Punct}](?:\\S*[^\\s\\p{Punct}])?"
 
 
-def sentiment_tokens(c: Column | str) -> Column:
+def sentiment_tokens(c: Column | str, whole: Sequence[str] = ()) -> Column:
     """Tokens for scoring: split on ASCII white space, strip ASCII
-    punctuation from both ends, drop empty tokens.  Case is kept.
+    punctuation from both ends, drop empty tokens.  Case is kept.  A piece
+    that equals one of the lower-case strings ``whole``, ignoring case, stays
+    as it is: emoticons such as ``:)`` consist of what is stripped elsewhere.
 
     One regular-expression pass extracts exactly those tokens: each match
     runs from the first to the last non-punctuation character of a piece,
     and pieces of punctuation alone give no match."""
-    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
+    pattern = TOKEN_PATTERN
+    if whole:
+        literals = "|".join("".join("\\" + ch if ch in ASCII_PUNCTUATION else ch for ch in w)
+                            for w in sorted(whole))
+        pattern = f"(?<!\\S)(?iu:{literals})(?!\\S)|{TOKEN_PATTERN}"
+    return F.regexp_extract_all(_col(c), F.lit(pattern), 0)
+
+
+def split_white_space(c: Column | str) -> Column:
+    """Pieces between ASCII white space; the first and last may be empty."""
+    return F.split(_col(c), ASCII_WHITESPACE_RUN)
+
+
+def strip_punctuation(c: Column | str) -> Column:
+    """Delete ASCII punctuation at both ends."""
+    return F.btrim(_col(c), F.lit(ASCII_PUNCTUATION))
+
+
+def has_bare_edge(c: Column | str) -> Column:
+    """Whether a string begins or ends with ASCII punctuation."""
+    return _col(c).rlike("^\\p{Punct}|\\p{Punct}$")
 
 
 def count_char(c: Column | str, ch: str) -> Column:

@@ -122,7 +122,7 @@ FROM ({dominant_sql("text", "named")}) d JOIN named n USING (rid)
 """
 
 # Sentiment, token by token: split on ASCII white space, trim ASCII
-# punctuation, number the surviving tokens, join the lexicon and modifiers,
+# punctuation from all but lexicon tokens (emoticons), number the surviving tokens, join the lexicon and modifiers,
 # and read the three previous tokens with window functions.
 PUNCT = "!\"#$%&''()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -146,7 +146,8 @@ def sentiment_sql(text_sql: str, source: str, rules: bool = True) -> str:
     return f"""
 WITH p AS (SELECT rid, {text_sql} AS txt FROM {source}),
 pieces AS (
-  SELECT rid, i, trim(parts[i], '{PUNCT}') AS tok
+  SELECT rid, i, CASE WHEN lower(parts[i]) IN (SELECT token FROM sentiment_lexicon)
+                 THEN parts[i] ELSE trim(parts[i], '{PUNCT}') END AS tok
   FROM (SELECT rid, regexp_split_to_array(txt, '[ \\t\\r\\n\\x0B\\f]+') AS parts FROM p
         WHERE txt IS NOT NULL) x,
        generate_series(1, len(parts)) AS g(i)),
