@@ -43,7 +43,7 @@ def plain_manifest(rows):
     return found
 
 
-@pytest.mark.parametrize("held", [100_000, 30, 0], ids=["all levels held", "upper levels held", "all joined"])
+@pytest.mark.parametrize("held", [30_000, 30, 0], ids=["all levels held", "upper levels held", "all joined"])
 def test_every_row_is_proved_and_changes_show(spark, monkeypatch, held):
     monkeypatch.setattr(merkle, "UPPER_NODES", held)
     rows = [(i, f"s{i % 4 if i % 3 else 0}", f"text {i}") for i in range(100)]
@@ -65,10 +65,10 @@ def test_every_row_is_proved_and_changes_show(spark, monkeypatch, held):
 
 
 def test_one_row_and_no_rows(spark):
-    df = spark.createDataFrame([("a", 1, "h1")], "source string, id int, digest string")
+    df = spark.createDataFrame([("a", 1, digest("x"))], "source string, id int, digest string")
     manifest = build_manifest(df, "source", ["id"], "digest")
     (r,) = prove(manifest, manifest.leaves.select("leaf_id", F.col("leaf").alias("claim"))).collect()
-    assert manifest.root == r.folded_root == "h1" and r.proof_sha256 == digest()
+    assert manifest.root == r.folded_root == digest("x") and r.proof_sha256 == digest()
     empty = build_manifest(df.limit(0), "source", ["id"], "digest")
     assert empty.root is None
     assert prove(empty, empty.leaves.select("leaf_id", F.col("leaf").alias("claim"))).count() == 0

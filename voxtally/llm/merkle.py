@@ -4,10 +4,11 @@ against.
 Rows are leaves.  Within each group (a source, say) the digests of three
 consecutive nodes make the node above them, until one node is left; the groups'
 last nodes make the root in the same way.  The built tree is stored as rows
-``node, parent, left, right``: a node's digest does not stand in its own row,
-but the digests of its siblings do.  So a row is checked by a recursive query
-that climbs from its leaf to the root: at each level it appends the siblings
-found there to the proof and folds them with the digest that it carries.
+``node, parent, at, siblings``: a node's digest does not stand in its own row,
+but the digests of its siblings do, with the node's place among them.  So a row
+is checked by a recursive query that climbs from its leaf to the root: at each
+level it appends the siblings found there to the proof and folds them with the
+digest that it carries.
 
 Nodes are numbered by level and by the place of their first leaf in the order
 of the data set, so groups and levels of any size need no lists on the driver.
@@ -30,9 +31,9 @@ FAN_OUT = 3
 _PLACE_BITS = 52
 #: Levels of the tree over the groups' last nodes are counted from here.
 _TOP = 1024
-#: Nodes of the upper levels that each task of the climb may hold (about 300
-#: bytes each).  Below them no node has so many leaves that a join suffers.
-UPPER_NODES = 100_000
+#: Nodes of the upper levels that each task of the climb may hold (up to 1 KB
+#: each).  Below them no node has so many leaves that a join suffers.
+UPPER_NODES = 30_000
 
 
 def record_digest(columns: Sequence[Column]) -> Column:
@@ -49,13 +50,16 @@ class Manifest:
     """A built tree.
 
     ``leaves``: ``leaf_id``, ``group``, ``subroot``, ``leaf`` and ``row``, a
-    struct of all columns that were given.  ``levels``: the stored nodes.
-    ``root`` is null for an empty data set.
+    struct of all columns that were given.  ``lower`` and ``upper`` are the
+    stored nodes; at most ``UPPER_NODES`` are upper ones.  ``root`` and its node
+    are null for an empty data set.
     """
 
     leaves: DataFrame
-    levels: list[DataFrame]
+    lower: DataFrame
+    upper: DataFrame
     root: str | None
+    root_node: int | None
 
 
 def _node(level: int, place: Column) -> Column:
@@ -95,17 +99,18 @@ def _digest(run: Column) -> Column:
 
 
 def _linked(runs: DataFrame, level: int) -> DataFrame:
-    """``node, parent, left, right`` of every node of the runs of one level."""
+    """``node, parent, at, siblings`` of every node of the runs of one level."""
     return runs.select(_node(level + 1, F.col("first") + F.col("up")).alias("parent"),
                        F.col("run.hash").alias("hashes"), F.posexplode("run").alias("at", "own")).select(
-        F.col("own.node").alias("node"), "parent",
-        F.array_join(F.slice("hashes", F.lit(1), F.col("at")), "").alias("left"),
-        F.array_join(F.slice("hashes", F.col("at") + 2, F.lit(FAN_OUT)), "").alias("right"))
+        F.col("own.node").alias("node"), "parent", "at",
+        F.unhex(F.array_join(F.concat(F.slice("hashes", F.lit(1), F.col("at")),
+                                      F.slice("hashes", F.col("at") + 2, F.lit(FAN_OUT))), "")).alias("siblings"))
 
 
-def _build(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
-    """Build levels until each group has one node.  Gives the linked nodes by
-    level, and each group's last node as ``first, node, hash``."""
+def _build(nodes: DataFrame, level: int) -> tuple[list[tuple[DataFrame, int]], DataFrame]:
+    """Build levels until each group has one node.  Gives the linked nodes of
+    each level with their greatest number, and each group's last node as
+    ``first, node, hash``."""
     levels, last = [], []
     while True:
         runs = stored(_runs(nodes), "merkle-level")
@@ -114,18 +119,34 @@ def _build(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
         last.append(runs.where(alone).select("first", F.col("run")[0]["node"].alias("node"),
                                              F.col("run")[0]["hash"].alias("hash")))
         runs = runs.where(~alone)
-        if runs.isEmpty():
+        n = runs.count()
+        if not n:
             return levels, reduce(DataFrame.unionByName, last)
-        levels.append(_linked(runs, level))
+        levels.append((_linked(runs, level), FAN_OUT * n))
         level += 1
         nodes = runs.select("first", F.col("up").alias("place"), _node(level, F.col("first") + F.col("up")).alias("node"),
                             _digest(F.col("run.hash")).alias("hash"))
+        if n <= UPPER_NODES:
+            nodes = nodes.coalesce(1)  # few enough for one task, which needs no shuffle
+
+
+def _split_levels(levels: list[tuple[DataFrame, int]], none: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All nodes in two stored tables.  The second one holds as many of the
+    highest levels as stay within ``UPPER_NODES``."""
+    size, cut = 0, len(levels)
+    while cut and size + levels[cut - 1][1] <= UPPER_NODES:
+        cut -= 1
+        size += levels[cut][1]
+    lower, upper = (reduce(DataFrame.unionByName, [nodes for nodes, _ in part], none)
+                    for part in (levels[:cut], levels[cut:]))
+    return stored(lower, "merkle-lower"), stored(upper.coalesce(1), "merkle-upper")
 
 
 def build_manifest(rows: DataFrame, group: str, order: Sequence[str], leaf: str) -> Manifest:
     """Build and store the tree over ``rows``.
 
-    ``leaf`` names the column of leaf digests (see ``record_digest``).  Leaves
+    ``leaf`` names the column of leaf digests, SHA-256 in lower-case hex digits
+    (see ``record_digest``).  Leaves
     of a group go by the columns ``order`` and then by digest, null first;
     groups go by name, the null group first.  Repeated rows are leaves of
     their own.  Other columns pass through, whatever their names.
@@ -155,59 +176,69 @@ def build_manifest(rows: DataFrame, group: str, order: Sequence[str], leaf: str)
     known = broadcast_if_small(stored(stretches.join(named, "first"), "merkle-stretches"), UPPER_NODES)
     leaves = with_stretch(known).select(leaf_id.alias("leaf_id"), "group", "subroot", "leaf", "row")
     found = root.first()
-    return Manifest(leaves, levels + top, found["hash"] if found else None)
+    none = rows.sparkSession.createDataFrame([], "node long, parent long, at int, siblings binary")
+    lower, upper = _split_levels(levels + top, none)
+    return Manifest(leaves, lower, upper, *((found["hash"], found["node"]) if found else (None, None)))
 
 
 _CLIMB = """
-WITH RECURSIVE climb(leaf_id, step, node, siblings, folded) AS (
-  SELECT leaf_id, step, node, '', folded FROM {start}
+WITH RECURSIVE climb(leaf_id, step, node, folded, siblings) AS (
+  SELECT leaf_id, 0, node, folded, CAST('' AS BINARY) FROM {start}
   UNION ALL
-  SELECT c.leaf_id, c.step + 1, n.parent, concat(n.left, n.right), sha2(concat(n.left, c.folded, n.right), 256)
+  SELECT c.leaf_id, c.step + 1, n.parent,
+         unhex(sha2(lower(concat(hex(substring(n.siblings, 1, 32 * n.at)), hex(c.folded),
+                                 hex(substring(n.siblings, 32 * n.at + 1)))), 256)),
+         %s
   FROM climb c JOIN {nodes} n ON c.node = n.node)
-SELECT leaf_id, step, node, siblings, folded FROM climb
+SELECT leaf_id, step, node, folded, siblings FROM climb
 """
+_SIBLINGS, _NO_SIBLINGS = "n.siblings", "CAST('' AS BINARY)"
 
 
-def _climb(start: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per leaf and level: the siblings met there, the number of the
-    node reached and its digest as it follows from the claim."""
-    spark = start.sparkSession
-    limit = "spark.sql.cteRecursionRowLimit"
-    before = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")  # a row per leaf and level, however many leaves there are
-    try:
-        return stored(spark.sql(_CLIMB, start=start, nodes=nodes), "merkle-climb")
-    finally:
-        spark.conf.set(limit, before)
+def _climb(start: DataFrame, nodes: DataFrame, siblings: str) -> DataFrame:
+    """One row per leaf and step: the node reached, its digest as it follows
+    from the claim, and the siblings met there."""
+    return start.sparkSession.sql(_CLIMB % siblings, start=start, nodes=nodes)
+
+
+def _joined(step: str, siblings: str) -> Column:
+    """All siblings from the lowest step up, as hex digits."""
+    steps = F.array_sort(F.collect_list(F.struct(step, F.hex(siblings).alias("s"))))
+    return F.unhex(F.array_join(steps["s"], ""))
 
 
 def prove(manifest: Manifest, claims: DataFrame) -> DataFrame:
-    """Check claimed leaf digests (``leaf_id, claim``) against the tree.
+    """Check claimed leaf digests (``leaf_id, claim``, one per leaf) against the tree.
 
     Result: ``leaf_id``, ``folded_root``, the root as it follows from the
     claim and the stored siblings, and ``proof_sha256``, the digest of all
     these siblings from the leaf up to the root, each level from left to right.
+
+    The lower levels are joined by node number.  What lies above them fits
+    into every task, and its siblings are gathered once per node, not per leaf.
     """
     spark = claims.sparkSession
-    start = claims.select("leaf_id", F.lit(0).alias("step"), F.col("leaf_id").alias("node"), F.col("claim").alias("folded"))
-    # Levels shrink upwards.  The largest ones are joined by node number; the
-    # rest, whose nodes have ever more leaves, fit into every task.
-    lower, upper, size = list(manifest.levels), [], 0
-    while lower:
-        size += lower[-1].limit(UPPER_NODES + 1).count()
-        if size > UPPER_NODES:
-            break
-        upper.append(lower.pop())
-    paths = []
-    for levels, hint in ((lower, False), (upper, True)):
-        if levels:
-            nodes = reduce(DataFrame.unionByName, levels)
-            paths.append(_climb(start, F.broadcast(nodes) if hint else nodes))
-            start = paths[-1].groupBy("leaf_id").agg(F.max(F.struct("step", "node", "folded")).alias("top")).select(
-                "leaf_id", "top.step", "top.node", "top.folded")
-    if not paths:
-        return start.select("leaf_id", F.col("folded").alias("folded_root"), F.sha2(F.lit(""), 256).alias("proof_sha256"))
-    steps = F.array_sort(F.collect_list(F.struct("step", "siblings")))
-    return (reduce(DataFrame.unionByName, paths).groupBy("leaf_id")
-            .agg(F.max(F.struct("step", "folded"))["folded"].alias("folded_root"),
-                 F.sha2(F.array_join(steps["siblings"], ""), 256).alias("proof_sha256")))
+    limit = "spark.sql.cteRecursionRowLimit"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # a row per leaf and level, however many leaves there are
+    try:
+        start = claims.select("leaf_id", F.col("leaf_id").alias("node"), F.unhex("claim").alias("folded"))
+        upper = manifest.upper
+        above = stored(_climb(upper.select(F.col("node").alias("leaf_id"), "node", F.lit(b"").alias("folded")), upper, _SIBLINGS)
+                       .groupBy("leaf_id").agg(_joined("step", "siblings").alias("above")).coalesce(1), "merkle-above")
+        if manifest.lower.isEmpty():
+            entered = start.withColumn("below", F.lit(b""))
+        else:
+            entered = (_climb(start, manifest.lower, _SIBLINGS).groupBy("leaf_id")
+                       .agg(F.max(F.struct("step", "node", "folded")).alias("top"), _joined("step", "siblings").alias("below"))
+                       .select("leaf_id", "top.node", "top.folded", "below"))
+        above = above.withColumnRenamed("leaf_id", "node")
+        proof = F.lower(F.concat(F.hex("below"), F.coalesce(F.hex("above"), F.lit(""))))
+        entered = stored(entered.join(F.broadcast(above), "node", "left").select(
+            "leaf_id", "node", "folded", F.sha2(proof, 256).alias("proof_sha256")), "merkle-entered")
+        reached = stored(_climb(entered, F.broadcast(upper), _NO_SIBLINGS)
+                         .where(F.col("node") == F.lit(manifest.root_node))
+                         .select("leaf_id", F.lower(F.hex("folded")).alias("folded_root")), "merkle-reached")
+        return reached.join(entered.select("leaf_id", "proof_sha256"), "leaf_id")
+    finally:
+        spark.conf.set(limit, before)
