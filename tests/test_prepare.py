@@ -110,3 +110,38 @@ def test_csv_exports_prepare_like_the_table(spark, data_dir, scratch):
     files = prepare_raw_posts(spark, folder, f"{scratch}/b", export=f"{scratch}/export")
     assert table.count() > 0
     assert table.exceptAll(files).count() == files.exceptAll(table).count() == 0
+
+
+# A made-up export: each file has its own column order and line ends.
+HEADER = ["tweet_id", "created_at", "user_handle", "candidate_id", "tweet_text", "retweet_count", "lang"]
+POSTS = [(1, "2016-08-30 14:41:22", "u", 2, 'says "no", then\nleaves', 0, "en"), (2, "NA", "é", None, "a\\b\r\nc\rd", None, None),
+         (3, None, "u", 4, "  edge\t", 5, "null"), (3, None, "u", 4, "  edge\t", 5, "null"), (4, "x", "v", 1, None, 1, "de")]
+
+
+def export_file(path, order, end, extra=False):
+    def field(v):
+        v = "" if v is None else str(v)
+        return '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\r\n') else v
+    rows = [HEADER, *POSTS]
+    lines = [",".join([field(r[HEADER.index(c)]) for c in order] + (["note,x" if i == 0 else "1,"] if extra else []))
+             for i, r in enumerate(rows)]
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("".join(line + end for line in lines))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+@pytest.mark.parametrize("order", [HEADER, HEADER[::-1], sorted(HEADER)], ids=["declared", "reversed", "sorted"])
+def test_columns_are_found_by_header(spark, scratch, end, order):
+    export_file(f"{scratch}/a.csv", order, end)
+    export_file(f"{scratch}/b c%20.csv", HEADER[3:] + HEADER[:3], end, extra=True)
+    open(f"{scratch}/empty.csv", "w").close()
+    back = read_raw_csv(spark, scratch)
+    assert back.schema == RAW_POSTS
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, 2 * POSTS))
+    assert back.count() == 10 and read_raw_csv(spark, [f"{scratch}/a.csv"], ["lang"]).columns == ["lang"]
+
+
+def test_missing_column_is_refused(spark, scratch):
+    export_file(f"{scratch}/a.csv", HEADER[1:], "\n")
+    with pytest.raises(ValueError, match="tweet_id"):
+        read_raw_csv(spark, scratch)

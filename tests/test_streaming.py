@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from voxtally.operators.reports import latest_mean, mean_by_period
 from voxtally.schemas import FACTS, MESSAGES
 from voxtally.streaming import aggregates, ingest, latest
+from voxtally.streaming.appended import AppendedTable, append_sink
 from voxtally.streaming.versions import VersionedTable
 
 DRAIN = {"availableNow": True}
@@ -80,13 +81,13 @@ def test_enrichment_quarantines_and_upserts(spark, scratch, entities, lexicon):
                 MESSAGES)
     stream = (spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", "1")
               .parquet(f"{scratch}/topic/part*"))
-    ingest.start_enrichment(stream, entities, lexicon, ingest.version_sink(spark, f"{scratch}/f"),
-                            ingest.version_sink(spark, f"{scratch}/r"), f"{scratch}/cp",
+    ingest.start_enrichment(stream, entities, lexicon, append_sink(spark, f"{scratch}/f"),
+                            append_sink(spark, f"{scratch}/r"), f"{scratch}/cp",
                             DRAIN).awaitTermination()
-    facts = VersionedTable(spark, f"{scratch}/f").read_all().orderBy("offset").collect()
+    facts = AppendedTable(spark, f"{scratch}/f").read().orderBy("offset").collect()
     assert [(r["offset"], r["politician"], r["is_correct_politician"]) for r in facts] == [
         (0, "velde", True), (3, "quist", False), (5, "velde", True)]
-    rejects = VersionedTable(spark, f"{scratch}/r").read_all()
+    rejects = AppendedTable(spark, f"{scratch}/r").read()
     assert sorted(r["reason"] for r in rejects.collect()) == [
         "field_count", "invalid_utf8", "null_value"]
     stream = (spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", "1")

@@ -13,7 +13,7 @@ from voxtally.session import scratch_path
 from voxtally.sources.files import read_prepared_csv, write_prepared_csv
 from voxtally.sources.topic import publish_to_files, read_message_files_stream
 from voxtally.streaming import ingest
-from voxtally.streaming.versions import VersionedTable
+from voxtally.streaming.appended import AppendedTable, append_sink
 
 # Message files the consumer takes per micro-batch: bounds a batch when a
 # backlog has built up.
@@ -37,10 +37,10 @@ def raw_to_report_end_to_end(spark: SparkSession, folder: str,
 
     query = ingest.start_enrichment(
         read_message_files_stream(spark, topic, FILES_PER_TRIGGER), t.entities, t.lexicon,
-        ingest.version_sink(spark, facts), ingest.version_sink(spark, rejects), checkpoint,
+        append_sink(spark, facts), append_sink(spark, rejects), checkpoint,
         trigger={"availableNow": True}, name=None)
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
-    stored = VersionedTable(spark, facts).read_all()
+    stored = AppendedTable(spark, facts).read()
     return reports.mean_by_politician(stored, t.entities)

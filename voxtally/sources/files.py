@@ -3,10 +3,15 @@ plain text files and word-count output."""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from voxtally.schemas import PREPARED_POSTS, RAW_POSTS
 
@@ -48,22 +53,59 @@ CSV_OPTIONS = {
 #: A CSV file with line breaks inside fields is read by one task, so none
 #: may grow with the data.
 RECORDS_PER_FILE = 1_000_000
+#: Bytes read at once to find a file's header line.
+HEADER_BYTES = 4096
+
+
+def _first_lines(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The first line of each file with its line end, compressed files
+    included.  Some bytes per file are read, on several threads."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def first_line(file: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(file)
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+            content = codec.createInputStream(stream) if codec else stream
+            line = b""
+            while b"\n" not in line:
+                more = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(
+                    jvm.org.apache.commons.io.input.BoundedInputStream(content, HEADER_BYTES)))
+                if not more:
+                    break
+                line += more
+            return line[:line.find(b"\n") + 1 or None].decode("utf-8-sig", "replace")
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(first_line, files))
 
 
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str],
-                 columns: Sequence[str] | None = None,
-                 na_values: Sequence[str] = (), line_sep: str = "\n") -> DataFrame:
+                 columns: Sequence[str] | None = None, na_values: Sequence[str] = ()) -> DataFrame:
     """Read a headed raw export, one or many files, as one table.
 
-    Every file is read with the declared raw schema; repeated rows are kept.
-    An empty field reads as NULL.  Words listed in ``na_values`` (for
-    example ``NA``) also become NULL in the text column; by default no word
-    does.  Rows end with ``line_sep``; line breaks inside texts stay as they
-    are.  A multi-line CSV file cannot be split, so the result is
-    repartitioned by the caller when a file is large.
+    Each file's header says where its columns are: their order may differ
+    between files, and further columns are ignored.  A file without one of the
+    declared columns is refused; one without any line is skipped.  Repeated
+    rows are kept.  An empty field reads as NULL.  Words listed in ``na_values``
+    (for example ``NA``) also become NULL in the text column; by default no word
+    does.  Rows end as the header does, with LF or CRLF; line breaks inside
+    texts stay as they are.
+
+    Files with equal headers are read together.  A multi-line CSV file cannot
+    be split, so the result is repartitioned by the caller when a file is large.
     """
-    reader = spark.read.options(header="true", lineSep=line_sep, **CSV_OPTIONS).schema(RAW_POSTS)
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    # Spark lists the files without reading them, and escapes their names.
+    files = [unquote(f) for f in spark.read.text([paths] if isinstance(paths, str) else list(paths)).inputFiles()]
+    alike: dict[str, list[str]] = {}
+    for file, line in zip(files, _first_lines(spark, files)):
+        if line:
+            alike.setdefault(line, []).append(file)
+    parts = [_read_alike(spark, line, same) for line, same in alike.items()]
+    df = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], RAW_POSTS)
     if na_values:
         df = df.withColumn(
             "tweet_text",
@@ -72,6 +114,19 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str],
     return df.select(*columns) if columns else df
 
 
+def _read_alike(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    """Read files that begin with the same header line."""
+    names = next(csv.reader([header.rstrip("\r\n")]))
+    missing = set(RAW_POSTS.names) - set(names)
+    if missing:
+        raise ValueError(f"{files[0]} has no column {', '.join(sorted(missing))}")
+    fields = [RAW_POSTS[n] if n in RAW_POSTS.names and n not in names[:i] else StructField(f"_vx_{i}", StringType())
+              for i, n in enumerate(names)]
+    line_sep = "\r\n" if header.endswith("\r\n") else "\n"
+    return (spark.read.options(header="true", lineSep=line_sep, **CSV_OPTIONS)
+            .schema(StructType(fields)).csv(files).select(*RAW_POSTS.names))
+
+
 def write_raw_csv(df: DataFrame, path: str) -> None:
     """Write rows as a headed CSV export in the raw dialect."""
     df.write.mode("overwrite").options(header="true", lineSep="\n", **CSV_OPTIONS).csv(path)

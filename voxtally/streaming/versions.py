@@ -1,7 +1,7 @@
 """Tables stored as one folder per micro-batch id.
 
-``<path>/batch=<id>`` holds what micro-batch ``id`` wrote: the rows it adds to
-an appended table, or the whole table as of that batch.  A writer overwrites
+``<path>/batch=<id>`` holds the whole table as of that batch (see ``appended``
+for tables that batches add rows to).  A writer overwrites
 only its own batch's folder, so replaying a batch after a restart is
 harmless.  Batches run one after the other, so only the newest folder can be
 incomplete; it lacks Spark's ``_SUCCESS`` marker and readers ignore it.
@@ -10,7 +10,6 @@ incomplete; it lacks Spark's ``_SUCCESS`` marker and readers ignore it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PREFIX = "batch="
 #: Whole-table versions that stay: the newest, and the one before it for
@@ -68,11 +67,3 @@ class VersionedTable:
         jvm, _, fs = self._fs()
         while len(self._written) > KEPT_VERSIONS:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self.location(self._written.pop(0))), True)
-
-    def read_all(self) -> DataFrame | None:
-        """Every complete version as one table (for appended tables)."""
-        newest = self.latest()
-        if newest is None:
-            return None
-        version = PREFIX.rstrip("=")
-        return self.spark.read.parquet(self.path).where(F.col(version) <= newest).drop(version)
