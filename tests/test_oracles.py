@@ -36,7 +36,8 @@ CASES += [("compare_own_scorer_to_facts", scoring_sql.COMPARE_OWN_SCORER_TO_FACT
 
 def norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6) + 0.0
+        # Exact halves of the last digit would round either way; the offset parts them.
+        return "nan" if math.isnan(v) else round(v + 3e-9, 6) + 0.0
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if getattr(v, "tzinfo", None) is not None:

@@ -340,3 +340,16 @@ def score_sentiment(df: DataFrame, text: str, out: str, lexicon: Lexicon,
     # it, the filter would repeat every stage inside the next one.
     kept = [c for c in df.columns if c not in (out, *_STAGE_COLUMNS)]
     return df.select(*[F.col(f"`{c}`") for c in kept], F.explode(F.array(F.col(out))).alias(out))
+
+
+def dictionary_tokens(df: DataFrame, text: str, out: str, lexicon: Lexicon) -> DataFrame:
+    """Add ``out ARRAY<STRUCT<token, entry>>``: the scorer's tokens of column
+    ``text`` in lower case, with the dictionary entry of each, NULL for a token
+    that is in no dictionary."""
+    columns = df.columns
+    if lexicon.entries is None:
+        df = _found_entries(df, text, lexicon.table)
+    for name, expression in _token_stages(text, lexicon):
+        df = df.withColumn(name, expression)
+    tokens = F.zip_with("_vx_tok", "_vx_ent", lambda t, e: F.struct(F.lower(t).alias("token"), e.alias("entry")))
+    return df.select(*[F.col(f"`{c}`") for c in columns], tokens.alias(out))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.functions.messages import encode_message
-from voxtally.operators import enrich, prepare, reports
+from voxtally.operators import analysis, enrich, prepare, reports
 from voxtally.plans.inputs import Inputs
 from voxtally.session import scratch_path
 from voxtally.sources.files import read_prepared_csv, write_prepared_csv
@@ -57,3 +57,9 @@ def enrich_topic_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_rating_of_facts(facts: DataFrame, inputs: Inputs) -> DataFrame:
     return reports.mean_by_politician(facts, inputs.entities)
+
+
+def daily_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days late each day's posts reach the topic, which tells when
+    a day's figures are final."""
+    return analysis.arrival_lateness(Inputs(spark, folder).post_messages)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.functions.sentiment import score_sentiment
-from voxtally.operators import enrich, learning, prepare, scorers, sketches
+from voxtally.operators import analysis, enrich, learning, prepare, scorers, sketches
 from voxtally.operators.parallel import spread_for_cpu
 from voxtally.plans.inputs import Inputs
 from voxtally.session import scratch_path
@@ -169,3 +169,18 @@ def train_candidate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     test = raw.where(has_text & held_out)
     return learning.train_text_classifier(train, test, "tweet_text", "label", "tweet_id",
                                           "predicted_politician")
+
+
+def author_stance_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, how kindly and over what time each author writes about each
+    tracked candidate."""
+    t = Inputs(spark, folder)
+    return analysis.author_stances(t.raw_posts, t.entities, t.lexicon)
+
+
+def load_raw_csv_export(spark: SparkSession, export: str | Sequence[str], output: str | None = None) -> DataFrame:
+    """Load headed CSV files into a typed Parquet table, from which the other
+    jobs can start, and read it back."""
+    target = output or scratch_path(spark, "raw_posts")
+    read_raw_csv(spark, export).write.parquet(target)
+    return spark.read.parquet(target)

@@ -127,6 +127,20 @@ FROM ({dominant_sql("text", "named")}) d JOIN named n USING (rid)
 PUNCT = "!\"#$%&''()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+def tokens_sql(text_sql: str, source: str) -> str:
+    """``rid, i, tok`` for every token of ``source``; emoticons of the lexicon
+    stay whole."""
+    return f"""
+SELECT rid, i, tok FROM (
+  SELECT rid, i, CASE WHEN lower(parts[i]) IN (SELECT token FROM sentiment_lexicon)
+                 THEN parts[i] ELSE trim(parts[i], '{PUNCT}') END AS tok
+  FROM (SELECT rid, regexp_split_to_array({text_sql}, '[ \\t\\r\\n\\x0B\\f]+') AS parts FROM {source}
+        WHERE {text_sql} IS NOT NULL) x,
+       generate_series(1, len(parts)) AS g(i)) pieces
+WHERE tok <> ''
+"""
+
+
 def sentiment_sql(text_sql: str, source: str, rules: bool = True) -> str:
     """``rid, rating`` for every row of ``source`` (which carries ``rid``)."""
     adjust = """
@@ -145,15 +159,9 @@ def sentiment_sql(text_sql: str, source: str, rules: bool = True) -> str:
         if rules else "s"
     return f"""
 WITH p AS (SELECT rid, {text_sql} AS txt FROM {source}),
-pieces AS (
-  SELECT rid, i, CASE WHEN lower(parts[i]) IN (SELECT token FROM sentiment_lexicon)
-                 THEN parts[i] ELSE trim(parts[i], '{PUNCT}') END AS tok
-  FROM (SELECT rid, regexp_split_to_array(txt, '[ \\t\\r\\n\\x0B\\f]+') AS parts FROM p
-        WHERE txt IS NOT NULL) x,
-       generate_series(1, len(parts)) AS g(i)),
 toks AS (
   SELECT rid, tok, lower(tok) AS low, row_number() OVER (PARTITION BY rid ORDER BY i) AS pos
-  FROM pieces WHERE tok <> ''),
+  FROM ({tokens_sql("txt", "p")}) t),
 looked AS (
   SELECT t.*, coalesce(l.valence, 0) AS v, dg.weight AS dw, ng.weight AS nw,
          regexp_matches(t.tok, '\\p{{L}}') AND NOT regexp_matches(t.tok, '\\p{{Ll}}') AS caps
@@ -220,3 +228,13 @@ SELECT f.tweet_id, f.tweet, f.given_politician, f."timestamp", s.rating::FLOAT A
 FROM facts f JOIN ({sentiment_sql("tweet", "facts")}) s USING (rid)
 JOIN ({dominant_sql("tweet", "facts")}) d USING (rid)
 """
+
+AUTHOR_STANCE_PROFILES_SQL = f"""
+WITH kept AS MATERIALIZED (SELECT *, row_number() OVER () AS rid FROM ({DEDUPLICATE_RAW_POSTS_SQL}) d)
+SELECT k.user_handle, d.politician, count(*) AS n_posts, avg(s.rating) AS average_rating,
+       count(*) FILTER (WHERE s.rating > 0) AS n_positive, count(*) FILTER (WHERE s.rating < 0) AS n_negative,
+       min({PARSED_TIME}) AS first_post, max({PARSED_TIME}) AS last_post
+FROM kept k JOIN ({dominant_sql("tweet_text", "kept")}) d USING (rid)
+JOIN ({sentiment_sql("tweet_text", "kept")}) s USING (rid)
+WHERE d.politician IS NOT NULL GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxtally.operators import quality, reports, scorers, sketches, words
+from voxtally.operators import analysis, quality, reports, scorers, sketches, words
 from voxtally.plans.inputs import Inputs
 from voxtally.session import scratch_path
 
@@ -154,3 +154,15 @@ def validate_scored_posts(spark: SparkSession, folder: str,
     target = output or scratch_path(spark, "invalid_facts")
     quality.validate_facts(t.scored_posts, t.entities).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def sentiment_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each tracked candidate's rating changed its level most."""
+    t = Inputs(spark, folder)
+    return analysis.turning_points(t.scored_posts, t.entities)
+
+
+def sentiment_driver_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The lexicon words that go with higher or lower ratings of each candidate."""
+    t = Inputs(spark, folder)
+    return analysis.driver_words(t.scored_posts, t.entities, t.lexicon, t.table("sentiment_lexicon"))

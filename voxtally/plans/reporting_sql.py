@@ -2,7 +2,7 @@
 registered as views under their own names.  The tests compare each job
 with its statement; the SQL shares no code with the Spark jobs."""
 
-from voxtally.plans.preparation_sql import dominant_sql
+from voxtally.plans.preparation_sql import dominant_sql, tokens_sql
 
 TRACKED = "(SELECT * FROM scored_posts WHERE politician IN (SELECT politician FROM entity_aliases))"
 
@@ -151,3 +151,35 @@ SELECT politician, {DAY} AS bucket, count(*) AS n_rows,
        (count(*) FILTER (WHERE rating::DOUBLE <= -0.05)) / count(*) AS share_negative
 FROM {TRACKED} t GROUP BY ALL
 """
+
+# Every day of a candidate is tried as the split, by joining the rows with it.
+SENTIMENT_TURNING_POINTS_SQL = f"""
+WITH r AS MATERIALIZED (
+  SELECT politician, rating::DOUBLE AS x, {DAY}::DATE AS day
+  FROM (SELECT DISTINCT * FROM {TRACKED} t WHERE "timestamp" IS NOT NULL) u),
+splits AS (
+  SELECT d.politician, d.day AS turning_day,
+         count(*) FILTER (WHERE r.day < d.day) AS n_before, count(*) FILTER (WHERE r.day >= d.day) AS n_after,
+         avg(x) FILTER (WHERE r.day < d.day) AS average_before, avg(x) FILTER (WHERE r.day >= d.day) AS average_after,
+         count(*) * var_pop(x) AS deviations
+  FROM (SELECT DISTINCT politician, day FROM r) d JOIN r USING (politician) GROUP BY d.politician, d.day
+  HAVING min(r.day) < d.day AND min(x) < max(x)),
+shares AS (SELECT *, n_before * n_after * (average_after - average_before) ** 2 / (n_before + n_after) / deviations
+           AS explained_share FROM splits)
+SELECT politician, turning_day, n_before, n_after, average_before, average_after, explained_share
+FROM (SELECT *, row_number() OVER (PARTITION BY politician
+                                   ORDER BY round(explained_share, 12) DESC, turning_day) AS k FROM shares) x
+WHERE k = 1
+"""
+
+SENTIMENT_DRIVER_WORDS_SQL = f"""
+WITH r AS MATERIALIZED (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM {TRACKED} t) u),
+held AS (SELECT DISTINCT t.rid, l.token, l.valence FROM ({tokens_sql("tweet", "r")}) t
+         JOIN sentiment_lexicon l ON l.token = lower(t.tok)),
+pairs AS (SELECT DISTINCT r.politician, h.token, h.valence FROM held h JOIN r USING (rid))
+SELECT p.politician, p.token, p.valence, count(h.rid) AS n_posts,
+       avg(r.rating::DOUBLE) FILTER (WHERE h.rid IS NOT NULL) AS average_with,
+       avg(r.rating::DOUBLE) FILTER (WHERE h.rid IS NULL) AS average_without
+FROM pairs p JOIN r USING (politician) LEFT JOIN held h ON h.rid = r.rid AND h.token = p.token
+GROUP BY ALL
+"""

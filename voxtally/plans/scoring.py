@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtally.operators import learning, scorers
+from voxtally.operators import analysis, learning, scorers
 from voxtally.plans.inputs import Inputs
 
 
@@ -33,3 +33,10 @@ def train_sentiment_regressor(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.col("sentence_id") % 5) == 0
     return learning.train_sentiment_regressor(sentences.where(~held_out),
                                               sentences.where(held_out), t.lexicon)
+
+
+def find_lexicon_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Words missing from the dictionaries, with how far our score departs
+    from scorer A in their sentences."""
+    t = Inputs(spark, folder)
+    return analysis.lexicon_gaps(t.scored_sentences, t.lexicon)

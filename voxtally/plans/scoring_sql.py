@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the scorer-comparison jobs return."""
 
-from voxtally.plans.preparation_sql import COMPARE_FORMULA, sentiment_sql
+from voxtally.plans.preparation_sql import COMPARE_FORMULA, sentiment_sql, tokens_sql
 
 COMPARE_SCORERS_SQL = f"""
 {COMPARE_FORMULA}
@@ -27,3 +27,14 @@ WITH src AS MATERIALIZED (SELECT *, row_number() OVER () AS rid FROM scored_post
 FROM (SELECT src.rating::DOUBLE AS a, o.rating AS b
       FROM ({sentiment_sql("tweet", "src")}) o JOIN src USING (rid)) j
 """
+
+FIND_LEXICON_GAPS_SQL = f"""
+WITH src AS MATERIALIZED (SELECT *, row_number() OVER () AS rid FROM scored_sentences WHERE score_a IS NOT NULL),
+-- DuckDB's lower() drops the dot that full lower-casing keeps.
+held AS (SELECT DISTINCT rid, lower(replace(tok, chr(304), 'i' || chr(775))) AS token FROM ({tokens_sql("sentence", "src")}) t)
+SELECT h.token, count(*) AS n_sentences, avg(s.score_a - o.rating) AS average_gap,
+       stddev_samp(s.score_a - o.rating) / sqrt(count(*)) AS gap_error
+FROM held h JOIN src s USING (rid) JOIN ({sentiment_sql("sentence", "src")}) o USING (rid)
+WHERE h.token NOT IN (SELECT token FROM sentiment_lexicon) AND h.token NOT IN (SELECT token FROM sentiment_modifiers)
+GROUP BY h.token
+"""
