@@ -197,3 +197,26 @@ def test_dashboard_refresh_reads_the_whole_table(spark, scratch, entities):
     key = ("panel", "politician", "bucket")
     assert as_dict(got, key, "average_rating") == as_dict(
         dashboard_panels(everything, entities, 2), key, "average_rating")
+
+
+def test_word_counts_write_only_what_changed(spark, scratch):
+    from voxtally.schemas import TEXT_LINES
+    batches = [[("a b  a",), ("",)], [("b",)], [("c",), ("c\td",)]]
+    write_files(spark, f"{scratch}/in", batches[:2], TEXT_LINES)
+
+    def run():
+        lines = spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in/part*")
+        aggregates.start_word_counts(lines, f"{scratch}/out", f"{scratch}/cp", trigger=DRAIN).awaitTermination()
+        return {r["word"]: r["count"] for r in aggregates.read_word_counts(spark, f"{scratch}/out").collect()}
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    assert run() == {"a": 2, "b": 2, "": 2}
+    # A restart counts no line again, and each trigger wrote its own words only.
+    write_files(spark, f"{scratch}/more", batches[2:], TEXT_LINES)
+    spark.read.parquet(f"{scratch}/more/part0").coalesce(1).write.parquet(f"{scratch}/in/part2")
+    assert run() == {"a": 2, "b": 2, "": 2, "c": 1, "c\td": 1}
+    table = AppendedTable(spark, f"{scratch}/out")
+    assert sorted(map(tuple, table.read().collect())) == [("", 2), ("a", 2), ("b", 1), ("b", 2), ("c", 1), ("c\td", 1)]
+    table.compact(condense=aggregates._newest_counts)
+    assert table.read().count() == 5 and table.files() == 1
+    assert spark.conf.get(provider) == before

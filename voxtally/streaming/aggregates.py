@@ -4,12 +4,13 @@ No watermark is set: late rows are never dropped and no bucket is ever
 closed.  The state is one row per key (candidate, candidate and bucket,
 word, reject reason) and lives in the checkpoint's state store, spread over
 its partitions by key.  Each trigger writes the complete result as a new
-version (see ``versions``).
+version (see ``versions``), except for word counts, whose vocabulary keeps growing:
+each trigger adds the words that it changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,7 @@ from voxtally.functions.entities import EntitySet
 from voxtally.functions.messages import reject_reason
 from voxtally.functions.text import split_spaces
 from voxtally.functions.times import bucket_start
+from voxtally.streaming.appended import AppendedTable, append_sink
 from voxtally.streaming.versions import VersionedTable
 
 DASHBOARD_INTERVAL = "5 seconds"
@@ -47,6 +49,49 @@ def running_word_count(lines: DataFrame, column: str = "value") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
+def _newest_counts(changes: DataFrame) -> DataFrame:
+    """Counts only grow, so a word's largest count is its newest."""
+    return changes.groupBy("word").agg(F.max("count").alias("count"))
+
+
+def start_word_counts(lines: DataFrame, output: str, checkpoint: str, column: str = "value",
+                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Keep word counts current: each trigger appends the new counts of the
+    words in its lines to ``output``, so its work grows with these lines and not
+    with the vocabulary.  ``read_word_counts`` gives the counts.
+
+    The counts live in RocksDB, outside the executors' heap, and only changes
+    go to the checkpoint.
+    """
+    conf = lines.sparkSession.conf
+    settings = {"spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {key: conf.get(key, None) for key in settings}
+    writer = (running_word_count(lines, column).writeStream.outputMode("update")
+              .foreachBatch(append_sink(lines.sparkSession, output, condense=_newest_counts))
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"processingTime": DASHBOARD_INTERVAL})))
+    if name:
+        writer = writer.queryName(name)
+    # A query keeps the settings that it starts with.
+    try:
+        for key, value in settings.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+
+
+def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``word, count`` as of the last trigger of ``start_word_counts``."""
+    changes = AppendedTable(spark, output).read()
+    if changes is None:
+        return spark.createDataFrame([], "word string, count long")
+    return _newest_counts(changes)
+
+
 def running_rejects_by_reason(messages: DataFrame) -> DataFrame:
     """``reason, n_messages`` of undecodable messages."""
     reasons = messages.select(reject_reason(F.col("value")).alias("reason"))
