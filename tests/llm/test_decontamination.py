@@ -26,9 +26,11 @@ def test_leaks_equal_a_plain_search(spark):
     docs, items = made_up_case()
     want = []
     for d, text in docs:
-        have = plain_shingles(text)
+        words = (text or "").encode().lower().split()
         for i, item in items:
             need = plain_shingles(item)
+            n = min(5, len((item or "").split()))
+            have = {tuple(words[k:k + n]) for k in range(len(words) - n + 1)}
             if need and 100 * len(need & have) >= 80 * len(need):
                 want.append((d, i, len(need & have), len(need)))
     frame = spark.createDataFrame(docs, "doc_id long, text string")

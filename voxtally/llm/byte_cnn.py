@@ -39,6 +39,12 @@ class ByteNetwork:
     out: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def untrained(cls) -> ByteNetwork:
+        """A network that knows nothing and scores every text 0.5."""
+        return cls(np.zeros((WIDTH, 256, FILTERS), dtype=np.float32), np.zeros(FILTERS, dtype=np.float32),
+                   np.zeros(2 * FILTERS), np.zeros(1))
+
     def _strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         answers = np.zeros((len(chunks), _PLACES, self.filters.shape[2]), dtype=np.float32)
         for w in range(WIDTH):

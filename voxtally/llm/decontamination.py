@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from voxtally.llm.shingles import shingle_set
+from voxtally.llm.shingles import WIDTH, hashed_words, shingle_set, short_shingles, words_of
 
 #: UTF-8 bytes of benchmark text that are sent to the tasks at once.
 BLOCK_BYTES = 16_000_000
@@ -53,6 +53,12 @@ class ItemIndex:
         owners = np.concatenate(owners) if owners else np.empty(0, dtype=np.int32)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owners = hashes[order], owners[order]
+        #: Items of fewer than five words by their number of words and hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, text in enumerate(texts):
+            n = len(words_of(text))
+            if 0 < n < WIDTH:
+                self.short.setdefault(n, {}).setdefault(int(self.sets[i][0]), []).append(i)
         self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.seen[self.hashes & np.uint64((1 << _FILTER_BITS) - 1)] = True
 
@@ -63,6 +69,12 @@ class ItemIndex:
         first, last = np.searchsorted(self.hashes, few), np.searchsorted(self.hashes, few, side="right")
         candidates = {i for a, b in zip(first, last) for i in self.owners[a:b].tolist()}
         out = []
+        if self.short:
+            hashes = hashed_words(text)
+            inside = {i for n, items in self.short.items() for h in set(short_shingles(hashes, n).tolist()) & items.keys()
+                      for i in items[h]}
+            out = [(i, 1, 1) for i in sorted(inside)]
+            candidates -= inside
         for i in sorted(candidates):
             item = self.sets[i]
             shared = int(np.isin(item, words, assume_unique=True).sum())
@@ -96,8 +108,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     80 % of the word 5-grams: ``doc_id, item_id, shared, item_shingles``.
 
     Repeated rows on either side count as rows of their own.  Null and empty
-    texts match nothing.  An item of fewer than five words matches only
-    documents that consist of the same words.
+    texts match nothing.  An item of fewer than five words matches where
+    its words stand one after another.
     """
     spark = docs.sparkSession
     pairs = benchmark.select(F.col(f"`{item_id}`").alias("item_id"), F.col(f"`{item_text}`").alias("text"))

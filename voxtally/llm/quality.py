@@ -49,6 +49,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMEN
             .select("doc_id", "quality", _some_chunks("text").alias("chunks"))
             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "chunks").limit(most).collect())
     if not rows:
+        if docs.isEmpty():  # then there is nothing to score, either
+            return ByteNetwork.untrained()
         raise ValueError("no labelled documents to learn from")
     chunks = [np.frombuffer(r.chunks, dtype=np.uint8).reshape(-1, CHUNK) for r in rows]
     return train(chunks, [r.quality for r in rows])

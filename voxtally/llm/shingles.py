@@ -51,6 +51,15 @@ def hashed_words(text: str | None) -> np.ndarray:
     return np.fromiter(map(_WORDS.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
+def short_shingles(hashes: np.ndarray, n: int) -> np.ndarray:
+    """For each run of ``n`` words, fewer than five, the hash of a text that
+    consists of them."""
+    total = np.full(max(0, len(hashes) - n + 1), n, dtype=np.uint64) * _SHORT
+    for i in range(n):
+        total = mixed(total + hashes[i:len(hashes) - n + 1 + i] * _MULTIPLIERS[i])
+    return total
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct shingle hashes of a whole text."""
     hashes = hashed_words(text)
@@ -58,10 +67,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     if not n:
         return hashes
     if n < WIDTH:
-        total = np.array([n], dtype=np.uint64) * _SHORT
-        for i in range(n):
-            total = mixed(total + hashes[i:i + 1] * _MULTIPLIERS[i])
-        return total
+        return short_shingles(hashes, n)
     total = np.zeros(n - WIDTH + 1, dtype=np.uint64)
     for i in range(WIDTH):
         total += hashes[i:n - WIDTH + 1 + i] * _MULTIPLIERS[i]
