@@ -50,8 +50,8 @@ def _taken(ids: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.nd
 
 
 class TokenEncoder:
-    """Encodes texts by a tokenizer's JSON definition; strings that look like
-    special tokens are ordinary text.
+    """Encodes texts by a tokenizer's JSON definition, to the ids that the
+    tokenizer gives for the whole text.
 
     Known words live in two generations of about ``limit`` words each: when
     the newer one is full it becomes the older one, and words that are met
@@ -62,9 +62,11 @@ class TokenEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        parsed = json.loads(definition)
+        #: Strings that are one token wherever they stand.
+        self.special = [t["content"] for t in parsed["added_tokens"]]
         #: Whether the tokenizer drops case and white space.
-        self.loose = "Lowercase" in json.dumps(json.loads(definition)["normalizer"])
+        self.loose = "Lowercase" in json.dumps(parsed["normalizer"])
         vocabulary = self.tokenizer.get_vocab()
         #: Tokens that end a word, or begin one where white space counts.
         self.edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -123,7 +125,13 @@ class TokenEncoder:
         texts = pc.fill_null(texts, "")
         part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // _AT_ONCE
         edges = [0, *(np.nonzero(np.diff(part))[0] + 1).tolist(), len(texts)] if len(texts) else []
-        return [ids for a, b in zip(edges, edges[1:]) for ids in self._encode_some(texts[a:b])]
+        out = [ids for a, b in zip(edges, edges[1:]) for ids in self._encode_some(texts[a:b])]
+        # Few texts hold special tokens.  They part words, so these texts are encoded as a whole.
+        for token in self.special:
+            places = pc.indices_nonzero(pc.match_substring(texts, token))
+            for i, ids in zip(places.to_pylist(), self._encode(_strings(texts.take(places)))):
+                out[i] = ids + self.end
+        return out
 
     def _encode_some(self, texts: pa.Array) -> list[bytes]:
         if self.loose:  # leaves fewer distinct words
