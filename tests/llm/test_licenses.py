@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from voxtally.llm.licenses import NOTICES, PHRASES, license_report, scan_licenses
+from voxtally.llm.licenses import NOTICES, PHRASES, license_report, notice_table, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -48,6 +48,17 @@ def test_changed_notices(spark):
     assert got == {1: ["bsd"], 2: ["bsd"], 3: [], 4: []}
 
 
+def test_long_notices(spark):
+    """An invented notice of 400 words: whole, with two words put in, and half of it."""
+    notice = [f"term{i % 150} of{i}" for i in range(200)]
+    changed = notice[:50] + ["indeed"] + notice[50:120] + ["really"] + notice[120:]
+    rows = [(1, "so " + " ".join(notice)), (2, " ".join(changed)), (3, " ".join(notice[:100])), (4, None)]
+    df = spark.createDataFrame(rows, "id long, text string")
+    found = scan_licenses(df, notice_table(spark, notices=[("long", " ".join(notice))])).collect()
+    got = {r.row.id: [(s.label, s.start, round(s.covered, 2)) for s in r.spans] for r in found}
+    assert got == {1: [("long", 1, 1.0)], 2: [("long", 0, 0.99)], 3: [], 4: []}
+
+
 def test_lists_of_notices(spark):
     bsd = dict((label, text) for label, text in NOTICES)["bsd"].replace("source", "code")
     rows = [(1, "CC BY, CC BY-SA, CC BY-NC"), (2, "CC BY-NC, CC BY-NC"), (3, "cc by, cc by"), (4, f"{bsd} redistribution and use in")]

@@ -27,7 +27,7 @@ PHRASES = [
     ("mit", "mit license"),
 ]
 
-#: Notices that may be changed a little; at most 63 word pairs each.
+#: Notices that may be changed a little.
 NOTICES = [
     ("agpl", "gnu affero general public license"),
     ("lgpl", "gnu lesser general public license"),
@@ -91,15 +91,16 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, text: str =
              .where("notice is not null or place = 0")
              .groupBy("node", "row", "n_words", "notice", "label", "exact", "n_pairs",
                       (F.col("place") - 1 - F.col("at")).alias("start"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen")))
-    covered = F.bit_count("seen") / F.col("n_pairs")
+             .agg(F.collect_list("at").alias("seen")))
+    # A diagonal meets each pair of a notice once; neighbouring ones may share some.
+    covered = F.size("seen") / F.col("n_pairs")
     votes = votes.withColumn("whole", covered == 1)
     order = Window.partitionBy("node", "notice", "whole").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(order) > DRIFT, F.lit(False)) | F.coalesce(F.col("exact") | F.col("whole"), F.lit(True))
     spans = (votes.withColumn("span", F.sum(apart.cast("int")).over(order))
              .groupBy("node", "row", "n_words", "notice", "label", "exact", "n_pairs", "whole", "span")
              .agg(F.collect_list(F.when(covered >= COVERED, F.struct("label", "start", covered.alias("covered")))).alias("alone"),
-                  F.bit_or("seen").alias("seen"), F.min("start").alias("start"), F.max("start").alias("last")))
+                  F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"), F.min("start").alias("start"), F.max("start").alias("last")))
     fits = F.col("last") - F.col("start") <= F.greatest(F.col("n_pairs") / 4, F.lit(1))
     found = F.struct("label", "start", covered.alias("covered"))
     return spans.groupBy("node", "row", "n_words").agg(
