@@ -2,7 +2,7 @@ import html
 import re
 
 from voxtally.llm.main_text import extract_main_text, extract_pages
-from voxtally.llm.page_tree import align, read_page, read_shape, write_shape
+from voxtally.llm.page_tree import align, read_page, read_shape, surrounding, write_shape
 
 
 def made_up_page(i, extra=""):
@@ -46,6 +46,41 @@ def test_copies_of_an_article_are_no_template(spark):
         assert r.text == r.row.wanted
 
 
+def test_elements_named_like_surroundings_may_wrap_the_article(spark):
+    """Invented pages whose article stands in an element with a misleading name or in a form."""
+    body = ("<body><div class=top><p>Welcome</p></div>{}<h2>Title {i}</h2><p>" + "long text {i} " * 20 + "</p>"
+            "<div class=related><p>Read {i}</p></div></{end}><div class=comments><p>" + "Reader {i} says " * 90 + "</p></div></body>")
+    opened = {"a": ("<div class='content has-sidebar'>", "div"), "b": ("<div class=layout-sidebar-right>", "div"),
+              "c": ("<form action=x>", "form"), "d": ("<form><div class='widget'>", "div")}
+    rows = [(i, f"http://{host}.example/{i}", body.replace("{}", tag).format(i=i, end=end))
+            for host, (tag, end) in opened.items() for i in range(8)]
+    for r in extract_main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect():
+        assert r.text == f"Title {r.row.id}\n\n" + (f"long text {r.row.id} " * 20).strip()
+
+
+def test_each_layout_of_a_host_has_its_template(spark):
+    """Invented pages of three layouts on one host, with one welcome for all."""
+    top = "<html><body><div class=top><p>Welcome to our shop</p></div>"
+    kinds = {"post": (20, "<div class=post><h2>Post {0}</h2><p>Text {0}</p></div>", "Post {0}\n\nText {0}"),
+             "item": (15, "<section class=item><h3>Item {0}</h3><ul><li>Price {0}</ul></section>", "Item {0}\n\nPrice {0}"),
+             "job": (9, "<table><tr><td>Job {0}<td>Place {0}</table>", "Job {0}\n\nPlace {0}")}
+    rows = [(f"http://a.example/{kind}/{i}", top + page.format(i), text.format(i))
+            for kind, (n, page, text) in kinds.items() for i in range(n)]
+    got = extract_main_text(spark.createDataFrame(rows, "url string, html string, wanted string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.text == r.row.wanted
+
+
+def test_deep_nesting_keeps_elements_apart():
+    deep = "<div>" * 150 + "inner<nav>menu<p>more</p></nav>after" + "</div>" * 150
+    tree, blocks = read_page(f"<body><div class=main>{deep}<p>next</p></div><p>last</p></body>")
+    outside = surrounding(tree)
+    assert [t for n, t in blocks if not outside[n]] == ["inner", "after", "next", "last"]
+    parents = {t: tree[tree[n][0]][1] for n, t in blocks}
+    assert (parents["next"], parents["last"]) == ("div.main", "body")
+
+
 def test_given_pages(spark, data_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").collect()}
     got = extract_pages(spark, f"{data_dir}/sf0.01").collect()

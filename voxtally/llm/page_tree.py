@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 
 #: Elements that never hold a page's main text.
-_NEVER = frozenset("head script style noscript template nav footer aside form menu dialog iframe object svg canvas "
+_NEVER = frozenset("head script style noscript template nav footer aside menu dialog iframe object svg canvas "
                    "button select textarea audio video".split())
 _RAW = frozenset("script style noscript template iframe textarea title".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small "
@@ -21,10 +22,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that an opening tag of the same group ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
-#: Words in class, id or role that mark what surrounds the main text.
+#: Words in class, id or role that mark what readers wrote.
+_REPLIES = re.compile(r"(?<![a-z])(?:comments?|disqus|respond|replies)(?![a-z])", re.I)
+#: Words there that mark what surrounds the main text, unless it is only said to have them.
 _AROUND = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|overlay|"
-    r"sidebar|comments?|disqus|respond|replies|share|sharing|social|related|newsletter|subscribe|breadcrumbs?|menu|nav|"
+    r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|overlay|"
+    r"sidebar|share|sharing|social|related|newsletter|subscribe|breadcrumbs?|menu|nav|"
     r"navbar|navigation|footer|masthead|widget|toolbar|pagination|pager|login|search|contentinfo|complementary)(?![a-z])", re.I)
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -36,11 +39,14 @@ Shape = tuple[tuple[int, str], ...]
 def read_page(page: str | None) -> tuple[Shape, list[tuple[int, str]]]:
     """A page's tree, as (parent, kind) of each node, and its text blocks in
     page order with their nodes.  Kinds that begin with ``!`` surround the
-    main text.  Elements nested more than 100 deep count to the hundredth."""
+    main text; those that begin with ``?`` do so unless they hold nearly all of
+    it.  Elements nested more than 100 deep count to the hundredth, or to the
+    one of them that surrounds the main text."""
     page = page or ""
     nodes, index = [(-1, "page")], {}
     blocks: list[tuple[int, str]] = []
     stack, parts = [("page", 0)], []
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -48,6 +54,10 @@ def read_page(page: str | None) -> tuple[Shape, list[tuple[int, str]]]:
             blocks.append((stack[-1][1], text))
         parts.clear()
 
+    def close(depth: int) -> None:
+        opened.subtract(t for t, _ in stack[depth:])
+        del stack[depth:]
+
     at = 0
     while True:
         found = _TOKEN.search(page, at)
@@ -68,32 +78,71 @@ def read_page(page: str | None) -> tuple[Shape, list[tuple[int, str]]]:
             continue
         flush()
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag] > 0:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag))
             continue
         if stack[-1][0] == "p":
-            stack.pop()
+            close(-1)
         ends = _ENDS.get(tag, ())
         while stack[-1][0] in ends:
-            stack.pop()
-        if tag in _VOID or len(stack) > _DEEPEST:
+            close(-1)
+        if tag in _VOID:
             continue
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(found[3]))
-        around = tag in _NEVER or tag not in ("html", "body", "article", "main") and _AROUND.search(names)
-        if tag == "header":
-            around = not any(t in ("article", "main") for t, _ in stack)
-        kind = "!" * bool(around) + tag + "." * bool(names) + re.sub(r"[\d\s|,]+", " ", names).strip()
-        key = (stack[-1][1], kind)
+        named = tag not in ("html", "body", "article", "main")
+        mark = ""
+        if tag in _NEVER or named and _REPLIES.search(names) or tag == "header" and not (opened["article"] or opened["main"]):
+            mark = "!"
+        elif tag == "form" or named and tag != "header" and _AROUND.search(names):
+            mark = "?"
+        above = stack[-1][1]
+        if len(stack) > _DEEPEST and (not mark or nodes[above][1][0] in "!?"):
+            key = nodes[above]
+        else:
+            key = (above, mark + tag + "." * bool(names) + re.sub(r"[\d\s|,]+", " ", names).strip())
         if key not in index:
             index[key] = len(nodes)
             nodes.append(key)
         stack.append((tag, index[key]))
+        opened[tag] += 1
     flush()
     return tuple(nodes), blocks
 
 
+def surrounding(tree: Shape, wrappers: set[int] = frozenset()) -> list[bool]:
+    """Which nodes surround the main text or lie in such nodes; ``wrappers``
+    are marked so, but hold the main text."""
+    out: list[bool] = []
+    for i, (parent, kind) in enumerate(tree):
+        out.append(kind[0] == "!" or kind[0] == "?" and i not in wrappers or parent >= 0 and out[parent])
+    return out
+
+
+def find_wrappers(tree: Shape, lengths: dict[int, int], share: float) -> set[int]:
+    """The nodes marked ``?`` that hold at least this share of all text that may
+    be main text, given the length of text in each node."""
+    never = surrounding(tree, set(range(len(tree))))
+    held = [0 if never[i] else lengths.get(i, 0) for i in range(len(tree))]
+    for i in range(len(tree) - 1, 0, -1):
+        held[tree[i][0]] += held[i]
+    return {i for i, (_, kind) in enumerate(tree) if kind[0] == "?" and held[i] and held[i] >= share * held[0]}
+
+
+@lru_cache(maxsize=4096)
+def _paths(tree: Shape) -> frozenset[int]:
+    paths: list[int] = []
+    for parent, kind in tree:
+        paths.append(hash((paths[parent] if parent >= 0 else 0, kind)))
+    return frozenset(p for p, outside in zip(paths, surrounding(tree)) if not outside)
+
+
+def likeness(page: Shape, other: Shape) -> float:
+    """Share of the smaller tree's nodes that the other has at the same place,
+    surroundings aside."""
+    a, b = _paths(page), _paths(other)
+    return len(a & b) / min(len(a), len(b))
+
+
 def write_shape(shape: Shape) -> str:
     """A tree as text."""
     return "|".join(f"{parent},{kind}" for parent, kind in shape)
