@@ -58,3 +58,17 @@ def test_empty_tables(spark):
     queries = docs.withColumnRenamed("doc_id", "query_id")
     assert top_k(docs, queries.limit(0)).count() == 0
     assert top_k(docs.limit(0), queries).count() == 0
+
+
+def test_tasks_hand_on_few_hits(spark, monkeypatch):
+    """However many tasks search the documents, few hits per query leave them."""
+    monkeypatch.setattr(search, "SHARD_WORDS", 200)
+    kept, stored = {}, search.stored
+    monkeypatch.setattr(search, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    rng = random.Random(8)
+    docs = [(i, " ".join(rng.choices([f"w{w}" for w in range(60)], k=20))) for i in range(4000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(64)
+    found = top_k(table, table.where("doc_id < 5").withColumnRenamed("doc_id", "query_id"), k=5)
+    close([tuple(r) for r in found.collect()], plain_search(docs, docs[:5], 5))
+    # 64 tasks with the best 5 each would hand on 1600.
+    assert kept["first-hits"].count() + kept["hits"].count() < 5 * 5 * (spark.sparkContext.defaultParallelism + 3 * search.FIRST_PART)

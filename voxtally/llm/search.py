@@ -5,14 +5,21 @@ with the same weights and the merged lists are those of one large index.  A
 shard is a bounded run of documents inside a task; it is indexed, answers all
 queries of a block, and is forgotten.  Queries are sent in blocks of bounded
 size, and each block passes over the documents once.
+
+A task keeps the best documents of all its shards.  One part of the documents is
+searched before the others.  A query's k-th best score there is the least that any
+other document needs, so what tasks hand on grows with the queries and not with the
+number of tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -23,7 +30,11 @@ from voxtally.llm.storage import stored
 
 #: Distinct words of the documents in one shard, and of the queries that are
 #: sent to the tasks at once.
-SHARD_WORDS, QUERY_WORDS = 3_000_000, 2_000_000
+SHARD_WORDS, QUERY_WORDS = 3_000_000, 6_000_000
+#: Hits that a task keeps for the queries of a block.
+BLOCK_HITS = 2_000_000
+#: One document in so many is searched first.
+FIRST_PART = 8
 _TASK_WORDS = 1_000_000
 
 
@@ -77,46 +88,70 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, id: str = "doc_id",
     weights = asked.select("query", F.explode("words").alias("word")).join(counts.where("kind = 0"), "word").select(
         "query", "word", F.log1p((n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
     weights = stored(weights, "query-words")
-    blocks = max(1, -(-weights.count() // QUERY_WORDS))
-    parts = []
-    for block in range(blocks):
-        rows = weights.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow()
-        order = np.argsort(rows["query"].to_numpy(), kind="stable")
-        names, start = np.unique(rows["query"].to_numpy()[order], return_index=True)
-        sent = spark.sparkContext.broadcast((
-            names, np.append(start, len(order)), rows["word"].to_numpy()[order].view(np.uint64), rows["idf"].to_numpy()[order]))
-        parts.append(corpus.mapInArrow(_search_shards(sent, k, length / max(n_docs, 1)), _hits_of(corpus)))
-    hits = parts[0]
-    for part in parts[1:]:
-        hits = hits.union(part)
+    n_words, n_queries = weights.agg(F.count(F.lit(1)), F.count_distinct("query")).first()
+    blocks = max(1, -(-n_words // QUERY_WORDS), -(-n_queries * k // BLOCK_HITS))
+    parts = [_block_hits(corpus, weights.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block), k, length / max(n_docs, 1))
+             for block in range(blocks)]
+    hits = reduce(DataFrame.union, parts)
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.join(asked.select("query", "query_id"), "query").select("query_id", "rank", "doc_id", "score")
 
 
-def _hits_of(corpus: DataFrame) -> StructType:
-    return StructType().add("query", LongType()).add(corpus.schema["doc_id"]).add("score", "double")
-
-
-def _search_shards(sent, k: int, mean_length: float):
-    def answer(ids: list, documents: list) -> pa.RecordBatch:
-        # Ids in ascending order, so that of equal scores the smaller id is kept.
-        order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] if ids[i] is not None else 0))
-        index = BlockMaxIndex([documents[i] for i in order], mean_length)
-        names, start, words, idf = sent.value
-        found = []
-        for q, (a, b) in enumerate(zip(start, start[1:])):
-            places, scores = index.search(words[a:b], idf[a:b], k)
-            found.append((np.full(len(places), names[q]), places, scores))
-        query, place, score = (np.concatenate(c) if found else np.empty(0) for c in (zip(*found) if found else ((), (), ())))
-        return pa.record_batch({"query": pa.array(query.astype(np.int64)), "doc_id": pa.array([ids[order[p]] for p in place.astype(int)], kind),
-                                "score": pa.array(score.astype(float))})
-
-    kind = None
-
+def _block_hits(corpus: DataFrame, weights: DataFrame, k: int, mean_length: float) -> DataFrame:
+    """Each task's best documents for the queries with these ``weights``:
+    ``query, doc_id, score``."""
+    context = corpus.sparkSession.sparkContext
+    rows = weights.toArrow()
+    vocabulary, first, words = np.unique(rows["word"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
+    order = np.argsort(rows["query"].to_numpy(), kind="stable")
+    names, start = np.unique(rows["query"].to_numpy()[order], return_index=True)
+    sent = context.broadcast((vocabulary, rows["idf"].to_numpy()[first], names, np.append(start, len(order)), words[order].astype(np.int32)))
+    hits = StructType().add("query", LongType()).add(corpus.schema["doc_id"]).add("score", "double")
+    is_first = F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_PART)) == 0
+
+    least = context.broadcast(np.zeros(len(names)))
+    # As many tasks as can run at once, however many the table has.
+    found = stored(corpus.where(is_first).coalesce(context.defaultParallelism)
+                   .mapInArrow(_search_shards(sent, least, k, mean_length), hits), "first-hits")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    reached = found.select("query", "score", rank.alias("rank")).where(F.col("rank") == k).select("query", "score").toArrow()
+    least.destroy()
+    scores = np.zeros(len(names))
+    scores[np.searchsorted(names, reached["query"].to_numpy())] = reached["score"].to_numpy()
+    least = context.broadcast(scores)
+    others = stored(corpus.where(~is_first).mapInArrow(_search_shards(sent, least, k, mean_length), hits), "hits")
+    for broadcast in (sent, least):
+        broadcast.destroy()
+    return found.union(others)
+
+
+def _best(hits: pa.Table, k: int) -> tuple[pa.Table, np.ndarray]:
+    """The k best hits of each query, and their ranks from 0."""
+    hits = hits.take(pc.sort_indices(hits, sort_keys=[("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]))
+    query = hits["query"].to_numpy()
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    return hits.filter(pa.array(rank < k)), rank[rank < k]
+
+
+def _search_shards(sent, least, k: int, mean_length: float):
+    """Search the documents of a task, and hand on the best of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal kind
+        vocabulary, idf, names, start, words = sent.value
+        needed, hits = least.value.copy(), None
         ids, documents, held = [], [], 0
+
+        def search(kind: pa.DataType) -> pa.Table:
+            # Ids in ascending order, so that of equal scores the smaller id is kept.
+            order = pc.sort_indices(pa.array(ids, kind)).to_numpy()
+            index = BlockMaxIndex([documents[i] for i in order], mean_length)
+            query, place, score = index.search(vocabulary, idf, start, words, needed, k)
+            new = pa.table({"query": query, "doc_id": pa.array(ids, kind).take(pa.array(order[place])), "score": score})
+            best, rank = _best(new if hits is None else pa.concat_tables([hits, new]), k)
+            last = best.filter(pa.array(rank == k - 1))
+            needed[last["query"].to_numpy()] = last["score"].to_numpy()
+            return best.combine_chunks()
+
         for batch in batches:
             kind = batch.schema.field("doc_id").type
             for i, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -124,10 +159,13 @@ def _search_shards(sent, k: int, mean_length: float):
                 documents.append(_word_counts(text.as_py()))
                 held += len(documents[-1][0])
                 if held > SHARD_WORDS:
-                    yield answer(ids, documents)
+                    hits = search(kind)
                     ids, documents, held = [], [], 0
         if ids:
-            yield answer(ids, documents)
+            hits = search(kind)
+        if hits is not None:
+            found = pa.array(names[hits["query"].to_numpy()])
+            yield from hits.set_column(0, "query", found).to_batches(max_chunksize=100_000)
     return run
 
 
