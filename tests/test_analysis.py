@@ -93,3 +93,11 @@ def test_author_stances(spark, entities, lexicon):
         spark.createDataFrame(rows + rows, RAW_POSTS), entities, lexicon).collect())}
     late = dt.datetime(2025, 8, 3, 10)
     assert got == {("a", "velde"): (2, pytest.approx(0.0), 1, 1, late, late), ("A", "velde"): (1, 0.0, 0, 0, None, None)}
+
+
+def test_author_stances_search_each_text_once(spark, entities, lexicon):
+    """A filter would search a text again for every alias."""
+    plan = analysis.author_stances(spark.createDataFrame([], RAW_POSTS), entities, lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert "translate(" in plan and filters
+    assert not any("translate(" in line for line in filters)

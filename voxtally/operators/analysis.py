@@ -127,8 +127,11 @@ def author_stances(raw: DataFrame, entities: EntitySet, lexicon: Lexicon) -> Dat
     politician, n_posts, average_rating, n_positive, n_negative, first_post,
     last_post``.  Each post id counts once; unreadable times are skipped.
     """
-    posts = deduplicate_raw_posts(raw).select("user_handle", "created_at", "tweet_text")
-    posts = (posts.withColumn("politician", dominant_entity_of("tweet_text", entities))
+    posts = deduplicate_raw_posts(raw).select("user_handle", "created_at", "tweet_text",
+                                              dominant_entity_of("tweet_text", entities).alias("named"))
+    # The filter stays above this one-row generator.  Pushed below it, the filter
+    # would lower and search the text anew for each alias.
+    posts = (posts.select("user_handle", "created_at", "tweet_text", F.explode(F.array("named")).alias("politician"))
              .where(F.col("politician").isNotNull()))
     rated = score_sentiment(posts, "tweet_text", "rating", lexicon)
     posted = parse_post_time("created_at")
