@@ -3,10 +3,12 @@ import random
 import numpy as np
 
 from tests.llm.brute import plain_components, plain_shingles
+from voxtally.llm import ngram_join
 from voxtally.llm.components import connected_components
 from voxtally.llm.ngram_join import near_duplicate_groups, ngram_components, one_per_group
 from voxtally.llm.shingles import shingle_set
 from voxtally.llm.signature_tree import similar_groups
+from voxtally.llm.storage import stored
 
 
 def made_up_rows(seed=1):
@@ -72,5 +74,20 @@ def test_odd_rows_and_clashing_names(spark):
     assert sorted(r.node for r in kept.collect()) == [2, 3, 4, 5]
 
 
+def test_whole_rows_are_stored_once(spark, monkeypatch):
+    tables = []
+
+    def noted(df, name):
+        tables.append(df.schema.simpleString())
+        return stored(df, name)
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    rows = [(i, text, "kept as it is") for i, text in made_up_rows()]
+    df = spark.createDataFrame(rows, "doc_id long, text string, note string")
+    kept = one_per_group(df)
+    assert sum("note" in t for t in tables) == 1
+    firsts = {first for _, first in plain_components([r[:2] for r in rows]).values()}
+    assert sorted(kept.collect()) == sorted((r for r in rows if r[0] in firsts), key=lambda r: r[0])
+
+
 def test_empty_table(spark):
     assert one_per_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0

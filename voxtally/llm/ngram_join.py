@@ -99,22 +99,17 @@ def _link_cell(cell: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
 
 
-def near_duplicate_groups(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
-    """Group the documents whose texts are linked, directly or over others.
-
-    Returns one row per row of ``docs``: ``row`` (a struct of all its
-    columns), ``n_shingles``, ``group`` (equal for all rows of one group) and
-    ``component_id``, the smallest ``id`` in the group.  Two documents link
-    when their sets of word 5-grams have a Jaccard index of at least 0.8.
-    Null and empty texts, and those without words, are linked with nothing.
-    Rows may repeat; a null id is no candidate for ``component_id`` and gets
-    that of its group, null if no row of the group has an id.
-    """
-    rows = stored(docs.select(
+def _sketched(docs: DataFrame, text: str) -> DataFrame:
+    """``row`` (a struct of all columns), ``node`` and the sketch of each text."""
+    return stored(docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.monotonically_increasing_id().alias("node"),
         sketch(F.col(f"`{text}`")).alias("sketch"))
         .select("row", "node", "sketch.*"), "sketches")
+
+
+def _set_groups(rows: DataFrame, text: str, id: str) -> DataFrame:
+    """``set_id, group, component_id`` of every distinct shingle set."""
     ids = rows.select(F.col(f"row.`{id}`").alias("id"), "node", "set_id")
     sets = (ids.where("set_id is not null").groupBy("set_id")
             .agg(F.min("node").alias("node"), F.min("id").alias("low_id")))
@@ -130,7 +125,22 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id: str = "doc_id
     rooted = sets.join(roots, "node", "left").select(
         "set_id", "low_id", F.coalesce("root", "node").alias("group"))
     lowest = rooted.groupBy("group").agg(F.min("low_id").alias("component_id"))
-    groups = rooted.select("set_id", "group").join(lowest, "group")
+    return rooted.select("set_id", "group").join(lowest, "group")
+
+
+def near_duplicate_groups(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
+    """Group the documents whose texts are linked, directly or over others.
+
+    Returns one row per row of ``docs``: ``row`` (a struct of all its
+    columns), ``n_shingles``, ``group`` (equal for all rows of one group) and
+    ``component_id``, the smallest ``id`` in the group.  Two documents link
+    when their sets of word 5-grams have a Jaccard index of at least 0.8.
+    Null and empty texts, and those without words, are linked with nothing.
+    Rows may repeat; a null id is no candidate for ``component_id`` and gets
+    that of its group, null if no row of the group has an id.
+    """
+    rows = _sketched(docs, text)
+    groups = _set_groups(rows, text, id)
     return rows.select("row", "node", "n_shingles", "set_id").join(groups, "set_id", "left").select(
         "row", "node", "n_shingles", F.coalesce("group", "node").alias("group"),
         F.when(F.col("set_id").isNull(), F.col(f"row.`{id}`")).otherwise(F.col("component_id"))
@@ -139,11 +149,16 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id: str = "doc_id
 
 def one_per_group(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
     """The documents without near duplicates: of each group the row with the
-    smallest id stays (of equal ids the first), with its columns unchanged."""
-    groups = stored(near_duplicate_groups(docs, text, id), "groups")
-    place = F.struct(F.col(f"row.`{id}`").isNull(), F.col(f"row.`{id}`"), F.col("node"))
-    kept = groups.groupBy("group").agg(F.min(place).alias("first")).select(F.col("first.node").alias("node"))
-    return groups.join(kept, "node", "left_semi").select("row.*")
+    smallest id stays (of equal ids the first), with its columns unchanged.
+
+    Which rows stay is found from their ids alone, so whole rows are stored and
+    shuffled only once."""
+    rows = _sketched(docs, text)
+    place = F.struct(F.col(f"row.`{id}`").isNull(), F.col(f"row.`{id}`"), F.col("node").alias("node"))
+    firsts = rows.where("set_id is not null").groupBy("set_id").agg(F.min(place).alias("first"))
+    kept = firsts.join(_set_groups(rows, text, id), "set_id").groupBy("group").agg(F.min("first").alias("first"))
+    alone = rows.where("set_id is null").select("node")
+    return rows.join(kept.select("first.node").union(alone), "node", "left_semi").select("row.*")
 
 
 def ngram_components(spark: SparkSession, folder: str) -> DataFrame:
