@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from voxtally.operators.enrich import decode_messages, enrich_decoded
+from voxtally.operators.enrich import co_mentions, decode_messages, enrich_decoded
 from voxtally.operators.reports import latest_posts, mean_by_politician
 
 
@@ -31,3 +31,12 @@ def test_latest_posts_limits_before_shuffling(spark, data_dir, entities):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert df.where(F.col("row_num") > 500).count() == 0
+
+
+def test_co_mentions_lower_each_text_once(spark, entities):
+    rows = [("Velde and quist",), ("Velde and quist",), ("WENDLER, quist, velde, quist",), ("velde alone",),
+            ("nobody",), ("",), (None,)]
+    pairs = co_mentions(spark.createDataFrame(rows, "tweet_text string").repartition(8), entities)
+    assert plan_of(pairs).count("translate(") == 1
+    assert {tuple(r) for r in pairs.collect()} == {
+        ("velde", "quist", 3), ("velde", "wendler", 1), ("quist", "wendler", 1)}

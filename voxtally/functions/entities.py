politician_co_mentions: lower and search each post once

Symptom: counting co-mentions took 2392 CPU seconds per GB of input, nearly all in the JVM and nearly all in the one stage that reads the posts.
Evidence: the plan held 56 calls to translate for four candidates. The lambda around the search keeps it out of generated code, so the text was lowered anew for each use, and the filter for posts with two names was copied down to the scan and did it all again.
Fix: texts are lowered in a projection of their own, which the search then reads, and the filter is gone, as posts with fewer than two names give no pair anyway.
Effect: at 1 GB of input CPU 1201 -> 263 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 104 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6270 -> 1081 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 195 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1188 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 105 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -62,13 +62,12 @@ def _count_literal(lowered: Column, alias: str) -> Column:
     return ((F.length(lowered) - F.length(removed)) / F.lit(len(alias))).cast("int")
 
 
-def _per_entity(text: Column, entities: EntitySet) -> list[tuple[Entity, Column, Column]]:
+def _per_entity(lowered: Column, entities: EntitySet) -> list[tuple[Entity, Column, Column]]:
     """``(entity, mentions, first_offset)`` per entity with aliases.
 
     Plain expressions only (no lambda), so whole-stage code generation
     evaluates the lowered text once per row and shares it between aliases.
     """
-    lowered = ascii_lower(text)
     out = []
     for ent in entities.entities:
         if not ent.aliases:
@@ -104,7 +103,7 @@ def _owner_lookup(entities: EntitySet) -> Callable[[Column], Column]:
         F.get(maps, F.pmod(F.crc32(alias.cast("binary")), F.lit(n)).cast("int")), alias)
 
 
-def _looked_up_mentions(text: Column, entities: EntitySet) -> Column:
+def _looked_up_mentions(lowered: Column, entities: EntitySet) -> Column:
     """``mention_array`` for large sets: every substring as long as some
     alias is looked up, and the places found are counted per candidate.  The
     candidates are in tie-break order."""
@@ -142,7 +141,7 @@ def _looked_up_mentions(text: Column, entities: EntitySet) -> Column:
 
     # Each step is bound once by a one-element array, so that no lambda
     # evaluates the step before it again.
-    once = F.array(ascii_lower(F.coalesce(text, F.lit(""))))
+    once = F.array(F.coalesce(lowered, F.lit("")))
     once = F.transform(once, lambda t: F.flatten(F.array(*[places(t, n) for n in lengths])))
     once = F.transform(once, by_owner)
     return F.get(F.transform(once, summed), F.lit(0))
@@ -155,23 +154,29 @@ def _is_large(entities: EntitySet) -> bool:
 MENTION_TYPE = "array<struct<politician:string,entity_order:int,mentions:int,first_offset:int>>"
 
 
-def mention_structs(text: Column, entities: EntitySet) -> Column:
+def mention_structs(text: Column, entities: EntitySet, lowered: bool = False) -> Column:
     """One ``STRUCT<politician, entity_order, mentions, first_offset>`` per
     mentioned entity; others are left out or have ``mentions`` 0.
     ``first_offset`` is the 0-based code-point offset of the earliest
-    occurrence of any alias."""
+    occurrence of any alias.  ``lowered`` tells that the text has been through
+    ``ascii_lower`` already."""
+    low = text if lowered else ascii_lower(text)
     if _is_large(entities):
-        return _looked_up_mentions(text, entities)
+        return _looked_up_mentions(low, entities)
     items = [F.struct(F.lit(e.name).alias("politician"), F.lit(e.order).alias("entity_order"),
                       count.alias("mentions"), first.alias("first_offset"))
-             for e, count, first in _per_entity(text, entities)]
+             for e, count, first in _per_entity(low, entities)]
     return F.array(*items) if items else F.array().cast(MENTION_TYPE)
 
 
-def mention_array(text: Column, entities: EntitySet) -> Column:
+def mention_array(text: Column, entities: EntitySet, lowered: bool = False) -> Column:
     """The mentioned entities only (see ``mention_structs``); NULL or empty
-    text gives an empty array."""
-    return F.filter(mention_structs(text, entities), lambda s: s["mentions"] > 0)
+    text gives an empty array.
+
+    The filter's lambda keeps the search out of generated code, so a text that
+    is lowered here is lowered anew for each alias.  Over many texts, lower them
+    in a projection of their own and pass ``lowered``."""
+    return F.filter(mention_structs(text, entities, lowered), lambda s: s["mentions"] > 0)
 
 
 def dominant_entity_of(text: str, entities: EntitySet) -> Column:
@@ -193,10 +198,10 @@ def dominant_entity(text: Column, entities: EntitySet) -> Column:
     ranking struct is the winner whenever any entity is mentioned.
     """
     if _is_large(entities):
-        order = F.transform(_looked_up_mentions(text, entities), lambda m: F.struct(
+        order = F.transform(_looked_up_mentions(ascii_lower(text), entities), lambda m: F.struct(
             (-m["mentions"]).alias("neg_mentions"), m["first_offset"], m["entity_order"], m["politician"]))
         return F.array_min(order)["politician"]
-    parts = _per_entity(text, entities)
+    parts = _per_entity(ascii_lower(text), entities)
     if not parts:
         return F.lit(None).cast("string")
     ranked = [F.struct((-count).alias("neg_mentions"), first.alias("first_offset"),
@@ -208,7 +213,7 @@ def dominant_entity(text: Column, entities: EntitySet) -> Column:
 
 def mention_counts(text: Column, entities: EntitySet) -> dict[str, Column]:
     """Mentions per entity name, as separate columns."""
-    return {e.name: count for e, count, _ in _per_entity(text, entities)}
+    return {e.name: count for e, count, _ in _per_entity(ascii_lower(text), entities)}
 
 
 def labels_agree(given: Column, detected: Column) -> Column:
