@@ -1,8 +1,11 @@
 """Plan shape: pushdown, no shuffle or Python in enrichment, top-k limits."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from voxtally.operators.enrich import co_mentions, decode_messages, enrich_decoded
+from voxtally.operators.quality import recheck_attribution
 from voxtally.operators.reports import latest_posts, mean_by_politician
 
 
@@ -40,3 +43,14 @@ def test_co_mentions_lower_each_text_once(spark, entities):
     assert plan_of(pairs).count("translate(") == 1
     assert {tuple(r) for r in pairs.collect()} == {
         ("velde", "quist", 3), ("velde", "wendler", 1), ("quist", "wendler", 1)}
+
+
+def test_recheck_attributes_in_a_compiled_projection(spark, entities):
+    rows = [("Velde met quist", "velde"), ("Velde met quist", "quist"), ("Velde met quist", "quist"), ("WENDLER", None),
+            ("nobody", None), ("nobody", "velde"), ("", None), (None, None), (None, "quist")]
+    differing = recheck_attribution(spark.createDataFrame(rows, "tweet string, politician string").repartition(8), entities)
+    searches = [line for line in plan_of(differing).splitlines() if "translate(" in line]
+    assert searches and all(line.lstrip(" +-:").startswith("Project") for line in searches)
+    assert Counter(map(tuple, differing.collect())) == {
+        ("Velde met quist", "quist", "velde"): 2, ("WENDLER", None, "wendler"): 1, ("nobody", "velde", None): 1,
+        (None, "quist", None): 1}

recheck_fact_attribution: attribute each text in compiled code

Symptom: rechecking the stored candidates took 2711 CPU seconds per GB of input, nearly all in the JVM, for a job that only reads and compares.
Evidence: the whole attribution stood inside the lambda of a list filter. Spark interprets lambdas, and an interpreted expression lowers the text anew for every alias, count and offset.
Fix: the attribution is now a projection of its own, for which Spark generates code that lowers each text once, and the comparison is a plain filter above it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 98 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5758 -> 1066 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 244 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1001 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 87 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -32,9 +32,11 @@ def recheck_attribution(facts: DataFrame, entities: EntitySet) -> DataFrame:
     """``tweet, politician, detected`` for fact rows whose stored candidate
     differs from a fresh attribution of the text (NULL equals only NULL).
 
-    Each row gives a list of at most one difference, so the attribution runs
-    once, after the rows are spread, and no filter repeats it in the scan."""
-    difference = F.array(F.struct("tweet", "politician",
-                                  dominant_entity(F.col("tweet"), entities).alias("detected")))
-    return spread_for_cpu(facts.select("tweet", "politician")).select(F.inline(
-        F.filter(difference, lambda d: ~d["politician"].eqNullSafe(d["detected"]))))
+    The attribution is a projection of its own, so generated code lowers each
+    text once and shares it between the aliases."""
+    rows = spread_for_cpu(facts.select("tweet", "politician")).select(
+        "tweet", "politician", dominant_entity(F.col("tweet"), entities).alias("named"))
+    # The filter stays above this one-row generator.  Pushed below it, the filter
+    # would lower and search the text anew for each alias.
+    return (rows.select("tweet", "politician", F.explode(F.array("named")).alias("detected"))
+            .where(~F.col("politician").eqNullSafe(F.col("detected"))))
