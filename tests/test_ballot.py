@@ -41,3 +41,15 @@ def test_no_candidates_or_posts(spark):
     names = spark.createDataFrame([("a", 1, ["a"])], SCHEMA)
     assert ballot_report(posts, "id", "t", names.limit(0)).count() == 0
     assert ballot_report(posts.limit(0), "id", "t", names).count() == 0
+
+
+def test_mentions_are_sorted_once_and_not_held_in_groups(spark):
+    """Groups of posts would grow with a task's posts, until they are spilled."""
+    names = spark.createDataFrame([("a", 1, ["a", "aa"]), ("b", 2, ["b"]), (None, 3, ["c"])], SCHEMA)
+    posts = spark.createDataFrame([(1, "aaa b"), (2, "b b a"), (3, "c c b"), (4, ""), (5, None)], "id long, t string")
+    report = ballot_report(posts, "id", "t", names)
+    assert {tuple(r) for r in report.collect()} == {("a", 2, 1), ("b", 3, 1)}
+    plan = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_post = plan[:plan.index("REPARTITION_BY_COL")]
+    assert by_post.count(" Sort ") == 1 and by_post.count(" Window ") == 2
+    assert "keys=[id" not in by_post and "ObjectHashAggregate" not in by_post

@@ -9,11 +9,11 @@ join, so what is shuffled are the mentions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxtally.bounded import broadcast_if_small
@@ -69,9 +69,23 @@ def _alias_bits(aliases: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
+def _counted(text: str, places: Iterable[tuple[int, int]]) -> dict[str, tuple[int, int, int]]:
+    """Each stretch of a text with how often it occurs without overlap, where
+    first, and where its last counted occurrence ends.  ``places`` are offsets
+    and lengths, by offset."""
+    found: dict[str, tuple[int, int, int]] = {}
+    for at, length in places:
+        stretch = text[at:at + length]
+        n, first, free = found.get(stretch, (0, at, 0))
+        if at >= free:
+            found[stretch] = n + 1, first, at + length
+    return found
+
+
 def _possible_aliases(text: Column, words: np.ndarray, bits: int, lengths: list[int]) -> Column:
-    """The stretches of a text that pass the filter, each with its offset."""
-    @F.arrow_udf("array<struct<at:int,alias:string>>")
+    """The stretches of a text that pass the filter, each once, with how often
+    it occurs without overlap and where first."""
+    @F.arrow_udf("array<struct<alias:string,mentions:int,first_offset:int>>")
     def possible(texts: pa.Array) -> pa.Array:
         values = texts.fill_null("").to_pylist()
         points, ends = _code_points(values)
@@ -92,21 +106,21 @@ def _possible_aliases(text: Column, words: np.ndarray, bits: int, lengths: list[
         rows = np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
         rows = rows[np.argsort(rows[:, 0], kind="stable")]
         owner = np.searchsorted(ends, rows[:, 0], side="right")
-        at = rows[:, 0] - (ends - sizes)[owner]
-        aliases = [values[o][a:a + k] for o, a, k in zip(owner.tolist(), at.tolist(), rows[:, 1].tolist())]
-        offsets = np.searchsorted(owner, np.arange(len(values) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(
-            offsets, pa.StructArray.from_arrays([pa.array(at, pa.int32()), pa.array(aliases, pa.string())], ["at", "alias"]))
+        at, length = (rows[:, 0] - (ends - sizes)[owner]).tolist(), rows[:, 1].tolist()
+        bounds = np.searchsorted(owner, np.arange(len(values) + 1)).tolist()
+        aliases, mentions, first, offsets = [], [], [], [0]
+        for value, begin, end in zip(values, bounds, bounds[1:]):
+            for alias, (n_apart, first_at, _) in _counted(value, zip(at[begin:end], length[begin:end])).items():
+                aliases.append(alias)
+                mentions.append(n_apart)
+                first.append(first_at)
+            offsets.append(len(aliases))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(aliases, pa.string()), pa.array(mentions, pa.int32()), pa.array(first, pa.int32())],
+            ["alias", "mentions", "first_offset"]))
     return possible(text)
 
 
-def _apart(places: Column, length: Column) -> Column:
-    """How many occurrences of one alias there are without overlap."""
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("free"))
-    return F.aggregate(F.array_sort(places), start, lambda acc, at: F.when(
-        at >= acc["free"], F.struct((acc["n"] + 1).alias("n"), (at + length).alias("free"))).otherwise(acc))["n"]
-
-
 def ballot_mentions(posts: DataFrame, id: str, text: str, ballot: DataFrame) -> DataFrame:
     """``id, politician, entity_order, mentions, first_offset``: how often each
     candidate's aliases occur in each text, and where first.
@@ -122,13 +136,14 @@ def ballot_mentions(posts: DataFrame, id: str, text: str, ballot: DataFrame) ->
     bits = min(MAX_BITS, max(64, 1 << (BITS_PER_ALIAS * n).bit_length()))
     possible = _possible_aliases(ascii_lower(text), _alias_bits(aliases, bits), bits, sorted(r.length for r in sizes))
     found = posts.select(F.col(id).alias("id"), F.inline(possible))
-    # Dealt by post, the mentions serve every grouping below.
-    placed = (found.join(broadcast_if_small(aliases, MAX_ALIASES_BROADCAST), "alias").repartition("id")
-              .groupBy("id", "politician", "entity_order", "alias").agg(F.collect_list("at").alias("places")))
-    return (placed.groupBy("id", "politician", "entity_order")
-            .agg(F.sum(_apart(F.col("places"), F.length("alias"))).cast("int").alias("mentions"),
-                 F.min(F.array_min("places")).alias("first_offset"))
-            .withColumnRenamed("id", id))
+    # Dealt and sorted by post once, the mentions serve every step over posts as
+    # they stream by.  Groupings would each hold all posts of a task.
+    candidate = Window.partitionBy("id", "politician", "entity_order").orderBy("first_offset")
+    all_aliases = candidate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (found.join(broadcast_if_small(aliases, MAX_ALIASES_BROADCAST), "alias").repartition("id")
+            .select("id", "politician", "entity_order", F.sum("mentions").over(all_aliases).cast("int").alias("mentions"),
+                    "first_offset", F.row_number().over(candidate).alias("k"))
+            .where("k = 1").drop("k").withColumnRenamed("id", id))
 
 
 def ballot_report(posts: DataFrame, id: str, text: str, ballot: DataFrame) -> DataFrame:
@@ -136,7 +151,7 @@ def ballot_report(posts: DataFrame, id: str, text: str, ballot: DataFrame) -> Da
     candidate, and how many mention them most.  Ties go to the earliest mention,
     then to the smaller ``entity_order``, then by name."""
     rank = F.struct((-F.col("mentions")).alias("m"), "first_offset", "entity_order", "politician")
-    per_post = ballot_mentions(posts, id, text, ballot).groupBy(id).agg(
-        F.min(rank)["politician"].alias("main"), F.collect_list("politician").alias("named"))
-    return (per_post.select("main", F.explode("named").alias("politician")).groupBy("politician")
+    main = F.min(rank).over(Window.partitionBy(id))["politician"]
+    named = ballot_mentions(posts, id, text, ballot).select("politician", main.alias("main"))
+    return (named.where(F.col("politician").isNotNull()).groupBy("politician")
             .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("main") == F.col("politician")).alias("n_attributed")))
