@@ -53,3 +53,12 @@ def test_mentions_are_sorted_once_and_not_held_in_groups(spark):
     by_post = plan[:plan.index("REPARTITION_BY_COL")]
     assert by_post.count(" Sort ") == 1 and by_post.count(" Window ") == 2
     assert "keys=[id" not in by_post and "ObjectHashAggregate" not in by_post
+
+
+def test_few_other_stretches_pass_the_filter(spark):
+    rng = random.Random(7)
+    n, bits, length = 4000, 4096 * ballot.BITS_PER_ALIAS, 8
+    aliases = spark.createDataFrame([("".join(rng.choices("abcdefghij", k=length)),) for _ in range(n)], "alias string")
+    texts = spark.createDataFrame([("".join(rng.choices("klmnopqrst", k=1000)),) for _ in range(100)], "t string")
+    found = texts.select(F.size(ballot._possible_aliases(F.col("t"), ballot._alias_bits(aliases, bits), bits, [length])).alias("n"))
+    assert found.agg(F.sum("n")).first()[0] < 0.002 * 100 * 993

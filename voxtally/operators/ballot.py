@@ -26,7 +26,9 @@ MAX_ALIASES_BROADCAST = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
-_PROBES = (0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0x165667B19E3779F9)
+# With 16 bits per alias, six probes let one other stretch in 1,000 pass; three let five.
+_PROBES = (0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0x165667B19E3779F9,
+           0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x27D4EB2F165667C5)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
